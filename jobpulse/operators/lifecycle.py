@@ -156,9 +156,9 @@ def current_from_rollup(rollup: DataFrame, timelines: DataFrame) -> DataFrame:
         *[F.col(f"w.{c}").alias(c) for c in w_cols],
         "first_seen_at", "last_seen_at", "observation_count",
         (F.col("_latest").isNull() | (F.col("w.batch_id") == F.col("_latest"))).alias("is_active"),
-        miss["b"].alias("missing_since_batch_id"),
-        miss["t"].alias("missing_since_started_at"),
-    )
+        miss.alias("_miss"),
+    ).select("*", F.col("_miss.b").alias("missing_since_batch_id"),
+             F.col("_miss.t").alias("missing_since_started_at")).drop("_miss")
 
 
 def derive_current_postings(snapshots: DataFrame, load_batches: DataFrame, api_requests: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobpulse.operators import fit, lifecycle, relevance, staging
 from jobpulse.operators.skills import Skill, load_skills
+from jobpulse.plans.materialize import cut_lineage
 from jobpulse.sources.tables import RawTables
 
 
@@ -52,4 +53,5 @@ class Layers:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return fit.build_relevant_jobs(self.scored)
+        """The shortlist, stored once: many reports filter and rank it."""
+        return cut_lineage(fit.build_relevant_jobs(self.scored))
