@@ -1,0 +1,34 @@
+"""DuckDB statements that state what some jobs return, used to test them.
+
+Each `.sql` file in the `sql` folder beside this module is named for what it
+computes; `{staged}` inside one is replaced by the shared staging CTE.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Job name -> SQL file that states its result.
+STATEMENTS = {
+    "derive_current_postings": "current_postings.sql",
+    "score_postings": "scored_postings.sql",
+}
+
+
+def _read(file: str) -> str:
+    return "\n".join(line for line in (SQL_DIR / file).read_text().splitlines() if not line.startswith("--"))
+
+
+def statement(name: str) -> str:
+    staged = _read("staged_postings.sql")
+    current = _read("current_postings.sql").replace("{staged}", staged)
+    staged_only = "WITH " + staged + " SELECT * FROM staged"
+    text = _read(STATEMENTS[name])
+    return (text.replace("{current}", current).replace("{staged_only}", staged_only)
+            .replace("{staged}", staged))
+
+
+def all_statements() -> dict[str, str]:
+    return {name: statement(name) for name in STATEMENTS}
