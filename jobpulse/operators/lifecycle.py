@@ -84,8 +84,12 @@ def _version_time():
     return F.coalesce("updated_at", "published_at", "retrieved_at")
 
 
-def posting_rollup(snapshots: DataFrame) -> DataFrame:
-    """One row per posting: winner (all columns), last sighting, seen range, count, seen batches."""
+def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False) -> DataFrame:
+    """One row per posting: winner (all columns), last sighting, seen range, count, seen batches.
+
+    With `distinct_ids`, the count is of distinct raw ids (for inputs that may
+    hold copies of raw rows, such as a stream), kept as a per-posting set.
+    """
     vt = _version_time()
     win_order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),
                          F.col("raw_job_posting_id"))
@@ -97,11 +101,19 @@ def posting_rollup(snapshots: DataFrame) -> DataFrame:
         F.max_by(sighting, sight_order).alias("s"),
         F.min("retrieved_at").alias("first_seen_at"),
         F.max("retrieved_at").alias("last_seen_at"),
-        F.count(F.lit(1)).alias("observation_count"),
+        (F.collect_set("raw_job_posting_id").alias("_ids") if distinct_ids
+         else F.count(F.lit(1)).alias("observation_count")),
         F.collect_set(F.struct("search_scope_key", "batch_id")).alias("seen_in"),
     ))
 
 
+def posting_rollup_stream(snapshots: DataFrame) -> DataFrame:
+    """The rollup for a stream of snapshots that may repeat raw rows."""
+    r = posting_rollup(snapshots, distinct_ids=True)
+    return r.select("source_job_key", "w", "s", "first_seen_at", "last_seen_at",
+                    F.size("_ids").cast("long").alias("observation_count"), "seen_in")
+
+
 def posting_latest_version(snapshots: DataFrame) -> DataFrame:
     vt = _version_time()
     order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),

@@ -88,8 +88,13 @@ def _ft_city(v: Column) -> Column:
 
 def stage_ft(raw: DataFrame) -> DataFrame:
     """France Travail records to the staged shape."""
+    return stage_ft_parsed(parsed_objects(raw))
+
+
+def stage_ft_parsed(parsed: DataFrame) -> DataFrame:
+    """As `stage_ft`, for rows whose payload object is already parsed into `v`."""
     v = F.col("v")
-    return parsed_objects(raw).select(
+    return parsed.select(
         *ENVELOPE,
         clean(text_at(v, "$.intitule")).alias("job_title"),
         clean(text_at(v, "$.entreprise.nom")).alias("company_name"),
@@ -112,8 +117,13 @@ def stage_ft(raw: DataFrame) -> DataFrame:
 
 def stage_az(raw: DataFrame) -> DataFrame:
     """Adzuna records to the staged shape."""
+    return stage_az_parsed(parsed_objects(raw))
+
+
+def stage_az_parsed(parsed: DataFrame) -> DataFrame:
+    """As `stage_az`, for rows whose payload object is already parsed into `v`."""
     v = F.col("v")
-    return parsed_objects(raw).select(
+    return parsed.select(
         *ENVELOPE,
         clean(text_at(v, "$.title")).alias("job_title"),
         clean(text_at(v, "$.company.display_name")).alias("company_name"),

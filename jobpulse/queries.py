@@ -499,3 +499,20 @@ def check_summary_counts(spark: SparkSession, base: str) -> DataFrame:
 def check_weekly_reconciles(spark: SparkSession, base: str) -> DataFrame:
     L = _layers(spark, base)
     return quality.check_weekly_reconciles(_weekly(L), marts.market_overview(L.scored))
+
+
+# ------------------------------------------------------------------ gate and daily job
+
+def quality_gate(spark: SparkSession, base: str) -> DataFrame:
+    from jobpulse.plans.gate import quality_gate as gate
+    return gate(_layers(spark, base))
+
+
+def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    import uuid
+
+    from jobpulse.plans.refresh import full_refresh as run
+    from jobpulse.session import checkpoint_root
+    from jobpulse.sources.tables import RawTables
+    out = out_dir or f"{checkpoint_root(spark)}/published-{uuid.uuid4().hex}"
+    return run(spark, RawTables.load(spark, base), out, as_of)
