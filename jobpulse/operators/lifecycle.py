@@ -107,8 +107,8 @@ def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False) -> DataFram
     ))
 
 
-def posting_rollup_stream(snapshots: DataFrame) -> DataFrame:
-    """The rollup for a stream of snapshots that may repeat raw rows."""
+def posting_rollup_distinct(snapshots: DataFrame) -> DataFrame:
+    """The rollup for snapshots that may repeat raw rows (a stream, or raw rows not de-duplicated)."""
     r = posting_rollup(snapshots, distinct_ids=True)
     return r.select("source_job_key", "w", "s", "first_seen_at", "last_seen_at",
                     F.size("_ids").cast("long").alias("observation_count"), "seen_in")
@@ -174,9 +174,12 @@ def current_from_rollup(rollup: DataFrame, timelines: DataFrame) -> DataFrame:
 
 
 def derive_current_postings(snapshots: DataFrame, load_batches: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Current state of every posting: winner, liveness, seen range and missing-since batch."""
+    """Current state of every posting: winner, liveness, seen range and missing-since batch.
+
+    `snapshots` may hold copies of raw rows; observation counts use distinct raw ids.
+    """
     timelines = scope_timelines(scope_batches(load_batches, api_requests))
-    return current_from_rollup(posting_rollup(snapshots), timelines)
+    return current_from_rollup(posting_rollup_distinct(snapshots), timelines)
 
 
 CURRENT_COLUMNS = ["source_job_key", "source_name", "latest_raw_job_posting_id", "latest_batch_id",

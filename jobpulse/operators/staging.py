@@ -32,9 +32,15 @@ def distinct_raw(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["raw_job_posting_id"])
 
 
-def parsed_objects(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows whose payload is a JSON object, with the parsed payload in `v`."""
-    return (distinct_raw(raw)
+def parsed_objects(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Raw rows whose payload is a JSON object, with the parsed payload in `v`.
+
+    With `distinct`, copies of a raw row are dropped first (a shuffle on the raw
+    id). Consumers that aggregate per posting can skip that and count distinct
+    raw ids instead, which keeps the payloads out of any shuffle.
+    """
+    rows = distinct_raw(raw) if distinct else raw
+    return (rows
             .withColumn("v", parse(F.col("raw_payload_json")))
             .where(is_object_text(F.col("raw_payload_json"), F.col("v"))))
 
@@ -86,9 +92,9 @@ def _ft_city(v: Column) -> Column:
     )
 
 
-def stage_ft(raw: DataFrame) -> DataFrame:
+def stage_ft(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """France Travail records to the staged shape."""
-    return stage_ft_parsed(parsed_objects(raw))
+    return stage_ft_parsed(parsed_objects(raw, distinct))
 
 
 def stage_ft_parsed(parsed: DataFrame) -> DataFrame:
@@ -115,9 +121,9 @@ def stage_ft_parsed(parsed: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
-def stage_az(raw: DataFrame) -> DataFrame:
+def stage_az(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Adzuna records to the staged shape."""
-    return stage_az_parsed(parsed_objects(raw))
+    return stage_az_parsed(parsed_objects(raw, distinct))
 
 
 def stage_az_parsed(parsed: DataFrame) -> DataFrame:
@@ -142,9 +148,12 @@ def stage_az_parsed(parsed: DataFrame) -> DataFrame:
     ).select(*STAGED_COLUMNS)
 
 
-def stage_postings(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
-    """Both feeds in one staged table; duplicates of a posting across pages are kept."""
-    return stage_ft(ft_raw).unionByName(stage_az(az_raw))
+def stage_postings(ft_raw: DataFrame, az_raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Both feeds in one staged table; duplicates of a posting across pages are kept.
+
+    `distinct=False` keeps copies of raw rows (see `parsed_objects`).
+    """
+    return stage_ft(ft_raw, distinct).unionByName(stage_az(az_raw, distinct))
 
 
 def classify_work_mode(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:

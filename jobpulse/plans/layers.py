@@ -18,13 +18,19 @@ from jobpulse.sources.tables import RawTables
 
 
 class Layers:
-    def __init__(self, raw: RawTables, as_of=None):
+    def __init__(self, raw: RawTables, as_of=None, shared: bool = False):
+        """With `shared`, snapshots, current and scored postings are stored once
+        (for jobs that read them from several branches)."""
         self.raw = raw
         self.as_of = as_of
+        self.shared = shared
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str, as_of=None) -> "Layers":
-        return cls(RawTables.load(spark, base), as_of)
+    def load(cls, spark: SparkSession, base: str, as_of=None, shared: bool = False) -> "Layers":
+        return cls(RawTables.load(spark, base), as_of, shared)
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return cut_lineage(df, name) if self.shared else df
 
     @cached_property
     def skills(self) -> list[Skill]:
@@ -36,7 +42,14 @@ class Layers:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return lifecycle.build_snapshots(self.staged)
+        return self._keep(lifecycle.build_snapshots(self.staged), "snapshots")
+
+    @cached_property
+    def sightings(self) -> DataFrame:
+        """Snapshots built without removing copies of raw rows; only the per-posting
+        rollup reads these, and it counts distinct raw ids."""
+        return lifecycle.build_snapshots(staging.stage_postings(
+            self.raw.ft_raw_postings, self.raw.az_raw_postings, distinct=False))
 
     @cached_property
     def scope_batches(self) -> DataFrame:
@@ -44,14 +57,14 @@ class Layers:
 
     @cached_property
     def current(self) -> DataFrame:
-        return lifecycle.current_from_rollup(lifecycle.posting_rollup(self.snapshots),
-                                             lifecycle.scope_timelines(self.scope_batches))
+        return self._keep(lifecycle.current_from_rollup(lifecycle.posting_rollup_distinct(self.sightings),
+                                                        lifecycle.scope_timelines(self.scope_batches)), "current")
 
     @cached_property
     def scored(self) -> DataFrame:
-        return relevance.score_postings(self.current, self.skills, self.as_of)
+        return self._keep(relevance.score_postings(self.current, self.skills, self.as_of), "scored")
 
     @cached_property
     def jobs(self) -> DataFrame:
         """The shortlist, stored once: many reports filter and rank it."""
-        return cut_lineage(fit.build_relevant_jobs(self.scored))
+        return cut_lineage(fit.build_relevant_jobs(self.scored), "relevant_jobs")

@@ -19,6 +19,11 @@ def _layers(spark: SparkSession, base: str) -> Layers:
     return Layers.load(spark, base)
 
 
+def _shared(spark: SparkSession, base: str) -> Layers:
+    """Layers stored once, for jobs that read them from several branches."""
+    return Layers.load(spark, base, shared=True)
+
+
 # ------------------------------------------------------------------ staging
 
 def stage_postings(spark: SparkSession, base: str) -> DataFrame:
@@ -222,7 +227,7 @@ def _top_lists(L: Layers) -> DataFrame:
 
 
 def top_lists(spark: SparkSession, base: str) -> DataFrame:
-    return _top_lists(_layers(spark, base))
+    return _top_lists(_shared(spark, base))
 
 
 def _weekly(L: Layers) -> DataFrame:
@@ -230,11 +235,11 @@ def _weekly(L: Layers) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _weekly(_layers(spark, base))
+    return _weekly(_shared(spark, base))
 
 
 def latest_weekly_summary(spark: SparkSession, base: str) -> DataFrame:
-    return explore.latest_weekly_summary(_weekly(_layers(spark, base)))
+    return explore.latest_weekly_summary(_weekly(_shared(spark, base)))
 
 
 def overview_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -486,18 +491,18 @@ def check_fit_contract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_demand_bounds(spark: SparkSession, base: str) -> DataFrame:
-    L = _layers(spark, base)
+    L = _shared(spark, base)
     return quality.check_demand_bounds(_mart(L, "skill_demand"), _mart(L, "location_demand"),
                                        _mart(L, "company_demand"), _mart(L, "missing_skills"))
 
 
 def check_summary_counts(spark: SparkSession, base: str) -> DataFrame:
-    L = _layers(spark, base)
+    L = _shared(spark, base)
     return quality.check_summary_counts(marts.market_overview(L.scored), _freshness(L), _weekly(L))
 
 
 def check_weekly_reconciles(spark: SparkSession, base: str) -> DataFrame:
-    L = _layers(spark, base)
+    L = _shared(spark, base)
     return quality.check_weekly_reconciles(_weekly(L), marts.market_overview(L.scored))
 
 
@@ -505,7 +510,7 @@ def check_weekly_reconciles(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     from jobpulse.plans.gate import quality_gate as gate
-    return gate(_layers(spark, base))
+    return gate(_shared(spark, base))
 
 
 def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_of=None) -> DataFrame:

@@ -38,7 +38,7 @@ def start_state_stream(spark: SparkSession, ft_dir: str, az_dir: str, table_dir:
 
     raw = feed(ft_dir, "france_travail").unionByName(feed(az_dir, "adzuna"))
     snaps = lifecycle.build_snapshots(_staged_rows(raw))
-    rollup = lifecycle.posting_rollup_stream(snaps)
+    rollup = lifecycle.posting_rollup_distinct(snaps)
     table = table_dir.rstrip("/")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
