@@ -229,12 +229,11 @@ def _distinct_raw(raw: DataFrame) -> DataFrame:
 
 
 def payload_hash_audit(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
-    both = _distinct_raw(ft_raw).unionByName(_distinct_raw(az_raw))
-    v = parse(F.col("raw_payload_json"))
-    h = canonical_hash(v)
-    return (both.where(is_object_text(F.col("raw_payload_json"), v))
-            .select("raw_job_posting_id", "source_name", h.alias("computed_hash"),
-                    (h == F.col("payload_hash")).alias("matches")))
+    from jobpulse.operators.staging import parsed_objects
+    both = parsed_objects(ft_raw).unionByName(parsed_objects(az_raw))
+    h = canonical_hash(F.col("v"))
+    return both.select("raw_job_posting_id", "source_name", h.alias("computed_hash"),
+                       (h == F.col("payload_hash")).alias("matches"))
 
 
 def quarantine_bad_raw_rows(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions import rules as R
-from jobpulse.functions.jsonfn import is_object_text, parse, text_at
+from jobpulse.functions.jsonfn import parse, text_at
 from jobpulse.functions.text import clean, contains_any
 from jobpulse.functions.timefn import guarded_timestamp
 
@@ -40,9 +40,18 @@ def parsed_objects(raw: DataFrame, distinct: bool = True) -> DataFrame:
     raw ids instead, which keeps the payloads out of any shuffle.
     """
     rows = distinct_raw(raw) if distinct else raw
-    return (rows
-            .withColumn("v", parse(F.col("raw_payload_json")))
-            .where(is_object_text(F.col("raw_payload_json"), F.col("v"))))
+    return rows.select("*", object_payload(F.col("raw_payload_json")))
+
+
+def object_payload(raw_json: Column) -> Column:
+    """Generator of the parsed payload `v`: one row when the text is a JSON object, none otherwise.
+
+    Rows are dropped by the generator rather than by a filter on the parsed
+    value: a filter would be pushed below the parsing projection and parse
+    every payload twice.
+    """
+    parsed = F.array(F.struct(parse(raw_json).alias("v")))
+    return F.inline(F.when(F.ltrim(raw_json).startswith("{"), F.filter(parsed, lambda x: x["v"].isNotNull())))
 
 
 def _lower0(c: Column) -> Column:

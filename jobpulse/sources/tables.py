@@ -13,9 +13,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole JSON documents; parsing them is the CPU-heavy step.
+PAYLOAD_TABLES = ("ft_raw_postings", "az_raw_postings", "landed_pages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster's cores before CPU-heavy work.
+
+    A large table is read as many splits and is returned unchanged (no
+    shuffle); a table stored as a few big row groups would otherwise be parsed
+    by one task per file.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(df) if name in PAYLOAD_TABLES else df
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobpulse.functions.jsonfn import is_object_text, parse
 from jobpulse.operators import lifecycle, staging
 from jobpulse.sources.schemas import RAW_POSTINGS
 
@@ -23,8 +22,7 @@ from jobpulse.sources.schemas import RAW_POSTINGS
 def _staged_rows(raw: DataFrame) -> DataFrame:
     # Repeated raw rows are copies; rather than keeping every raw id of the
     # stream in a de-duplication state, the rollup counts distinct ids per posting.
-    parsed = raw.withColumn("v", parse(F.col("raw_payload_json"))).where(
-        is_object_text(F.col("raw_payload_json"), F.col("v")))
+    parsed = raw.select("*", staging.object_payload(F.col("raw_payload_json")))
     ft = staging.stage_ft_parsed(parsed.where(F.col("_feed") == "france_travail"))
     az = staging.stage_az_parsed(parsed.where(F.col("_feed") == "adzuna"))
     return ft.unionByName(az)
