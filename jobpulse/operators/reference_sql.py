@@ -14,6 +14,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 STATEMENTS = {
     "derive_current_postings": "current_postings.sql",
     "score_postings": "scored_postings.sql",
+    "market_overview": "market_overview.sql",
+    "location_demand": "location_demand.sql",
+    "company_demand": "company_demand.sql",
+    "scope_latest_batch": "scope_latest_batch.sql",
+    "latest_successful_batch": "latest_successful_batch.sql",
+    "batch_history": "batch_history.sql",
+    "request_failures_by_scope": "request_failures_by_scope.sql",
 }
 
 
@@ -25,9 +32,11 @@ def statement(name: str) -> str:
     staged = _read("staged_postings.sql")
     current = _read("current_postings.sql").replace("{staged}", staged)
     staged_only = "WITH " + staged + " SELECT * FROM staged"
+    scored_base = (_read("scored_base.sql").replace("{current}", current)
+                   .replace("{staged_only}", staged_only))
     text = _read(STATEMENTS[name])
-    return (text.replace("{current}", current).replace("{staged_only}", staged_only)
-            .replace("{staged}", staged))
+    return (text.replace("{scored_base}", scored_base).replace("{current}", current)
+            .replace("{staged_only}", staged_only).replace("{staged}", staged))
 
 
 def all_statements() -> dict[str, str]:

@@ -1,0 +1,6 @@
+-- Open-posting demand per company.
+WITH o AS (SELECT * FROM ({scored_base}) WHERE coalesce(is_active, true))
+SELECT company_name, count(*) AS job_count, count(DISTINCT city) AS distinct_locations,
+       avg(relevance_score) AS avg_relevance_score, count(*) FILTER (WHERE relevance_score >= 60) AS relevant_job_count,
+       count(*) FILTER (WHERE is_junior_friendly) AS junior_friendly_job_count, max(last_seen_at) AS last_seen_at
+FROM o GROUP BY company_name

@@ -1,0 +1,8 @@
+-- Open-posting demand per location.
+WITH o AS (SELECT * FROM ({scored_base}) WHERE coalesce(is_active, true)), t AS (SELECT count(*) AS n FROM o)
+SELECT city AS location_name, count(*) AS job_count, CASE WHEN max(t.n) = 0 THEN 0.0 ELSE count(*) / max(t.n) END AS share_of_jobs,
+       count(DISTINCT CASE WHEN company_name <> 'unknown' THEN company_name END) AS distinct_companies,
+       avg(relevance_score) AS avg_relevance_score, count(*) FILTER (WHERE is_junior_friendly) AS junior_friendly_job_count,
+       max(last_seen_at) AS last_seen_at, regexp_full_match(city, '[0-9]+') AS is_numeric_location_code,
+       city = 'unknown' AS is_unknown_location
+FROM o, t GROUP BY city

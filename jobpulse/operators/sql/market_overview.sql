@@ -1,0 +1,18 @@
+-- One-row summary of the whole current market.
+WITH s AS ({scored_base}), o AS (SELECT * FROM s WHERE coalesce(is_active, true))
+SELECT 'current_market_snapshot' AS overview_key,
+  (SELECT count(*) FROM s) AS total_current_job_postings,
+  (SELECT count(*) FROM o) AS active_job_count,
+  (SELECT count(*) FROM s WHERE is_active = false) AS inactive_job_count,
+  (SELECT count(DISTINCT company_name) FROM s WHERE company_name <> 'unknown') AS distinct_companies,
+  (SELECT count(DISTINCT city) FROM s WHERE city <> 'unknown') AS distinct_locations,
+  (SELECT min(first_seen_at) FROM s) AS earliest_first_seen_at,
+  (SELECT max(last_seen_at) FROM s) AS latest_last_seen_at,
+  (SELECT count(*) FROM s WHERE company_name <> 'unknown') AS jobs_with_company_present,
+  (SELECT count(*) FROM s WHERE city <> 'unknown') AS jobs_with_location_present,
+  (SELECT count(*) FROM s WHERE contract_type IS NOT NULL) AS jobs_with_contract_type_present,
+  (SELECT count(*) FROM s WHERE work_mode IS NOT NULL AND work_mode <> 'unknown') AS jobs_with_work_mode_present,
+  (SELECT count(*) FROM o WHERE relevance_score >= 60) AS relevant_job_count,
+  (SELECT count(*) FROM o WHERE relevance_score >= 80) AS high_match_job_count,
+  (SELECT count(*) FROM o WHERE is_junior_friendly) AS junior_friendly_job_count,
+  (SELECT avg(relevance_score) FROM o) AS avg_relevance_score

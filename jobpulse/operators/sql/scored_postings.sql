@@ -1,58 +1,5 @@
 -- Every current posting with skills, relevance score, bucket, junior flag and explanation (as of 2026-06-30 12:00 UTC).
-WITH cur AS (
-  {current}
-), win AS (
-  SELECT c.*, s.description_text, s.seniority_level, s.work_mode, s.published_at, s.source_url, s.location_raw,
-         regexp_replace(lower(trim(c.job_title)), '\s+', ' ', 'g') AS normalized_title
-  FROM cur c JOIN ({staged_only}) s ON s.raw_job_posting_id = c.latest_raw_job_posting_id
-), txt AS (
-  SELECT *, lower(coalesce(job_title, '') || ' ' || coalesce(normalized_title, '') || ' ' || coalesce(description_text, '')) AS t
-  FROM win
-), sk AS (
-  SELECT x.source_job_key,
-         coalesce(list(d.skill_name ORDER BY d.skill_order) FILTER (WHERE d.skill_role = 'candidate'), []) AS cand,
-         coalesce(list(d.skill_name ORDER BY d.skill_order) FILTER (WHERE d.skill_role = 'growth'), []) AS growth
-  FROM txt x LEFT JOIN skill_dictionary d ON regexp_matches(x.t, d.pattern)
-  GROUP BY x.source_job_key
-), comp AS (
-  SELECT x.*, sk.cand, sk.growth,
-    least(45, 8 * len(sk.cand)) AS skill_match_score,
-    CASE WHEN regexp_matches(t, 'data engineer|ing[ée]nieur data|etl developer|développeur etl|analytics engineer|bi engineer') THEN 25
-         WHEN regexp_matches(t, 'data analyst|analyste data|business intelligence|bi analyst') THEN 15
-         WHEN regexp_matches(t, 'software engineer|developer|développeur') AND regexp_matches(t, 'data|sql|etl|warehouse') THEN 8
-         ELSE 0 END AS title_domain_score,
-    CASE coalesce(seniority_level, 'unknown') WHEN 'junior' THEN 15 WHEN 'unknown' THEN 8 WHEN 'senior' THEN 0 ELSE 5 END AS seniority_fit_score,
-    CASE WHEN coalesce(work_mode, 'unknown') IN ('remote', 'hybrid') THEN 5
-         WHEN coalesce(work_mode, 'unknown') IN ('onsite', 'unknown') THEN 3 ELSE 0 END AS work_context_score,
-    CASE WHEN coalesce(CAST(published_at AS DATE), CAST(last_seen_at AS DATE), CAST(first_seen_at AS DATE)) >= DATE '2026-06-30' - 7 THEN 10
-         WHEN coalesce(CAST(published_at AS DATE), CAST(last_seen_at AS DATE), CAST(first_seen_at AS DATE)) >= DATE '2026-06-30' - 14 THEN 7
-         WHEN coalesce(CAST(published_at AS DATE), CAST(last_seen_at AS DATE), CAST(first_seen_at AS DATE)) >= DATE '2026-06-30' - 30 THEN 4
-         ELSE 0 END AS recency_score,
-    CASE WHEN job_title IS NOT NULL AND company_name IS NOT NULL AND coalesce(city, location_raw) IS NOT NULL AND source_url IS NOT NULL THEN 10
-         WHEN job_title IS NOT NULL AND company_name IS NOT NULL THEN 7
-         WHEN job_title IS NOT NULL THEN 4 ELSE 0 END AS data_quality_score,
-    CASE WHEN regexp_matches(t, 'senior|lead|principal|staff|architect|expert|5\+ years|7\+ years|5 ans|7 ans|manager') THEN 20
-         WHEN regexp_matches(t, 'commercial|sales manager|waiter|serveur|technicien') AND NOT regexp_matches(t, 'data|sql|etl|warehouse') THEN 30
-         ELSE 0 END AS hard_penalty_score,
-    NOT regexp_matches(t, 'senior|lead|principal|staff|architect|expert|5\+ years|7\+ years|5 ans|7 ans')
-      AND (coalesce(seniority_level, '') = 'junior' OR regexp_matches(t, 'junior|entry[ -]?level|d[ée]butant|graduate|alternance|stage|trainee')) AS is_junior_friendly
-  FROM txt x JOIN sk USING (source_job_key)
-), scored AS (
-  SELECT *, greatest(0, least(100, skill_match_score + title_domain_score + seniority_fit_score + work_context_score
-                                  + recency_score + data_quality_score - hard_penalty_score)) AS relevance_score
-  FROM comp
-)
-SELECT source_job_key, source_name, is_active,
-       coalesce(nullif(company_name, ''), 'unknown') AS company_name, coalesce(nullif(city, ''), 'unknown') AS city,
-       source_url AS job_url, seniority_level, work_mode, cand AS matched_candidate_skills, growth AS missing_growth_skills,
-       CAST(relevance_score AS INTEGER) AS relevance_score,
-       CASE WHEN relevance_score >= 80 THEN 'high_match' WHEN relevance_score >= 60 THEN 'good_match'
-            WHEN relevance_score >= 40 THEN 'weak_match' ELSE 'low_match' END AS relevance_bucket,
-       is_junior_friendly,
-       concat_ws('; ',
-         CASE WHEN len(cand) > 0 THEN 'Matches candidate skills: ' || array_to_string(cand, ', ') ELSE 'No candidate skills detected' END,
-         CASE WHEN len(growth) > 0 THEN 'Growth skills mentioned: ' || array_to_string(growth, ', ') END,
-         CASE WHEN is_junior_friendly THEN 'Junior-friendly signal found' END,
-         CASE WHEN hard_penalty_score > 0 THEN 'Seniority or domain penalty applied' END) AS relevance_reason,
-       first_seen_at, last_seen_at
-FROM scored
+SELECT source_job_key, source_name, is_active, company_name, city, job_url, seniority_level, work_mode,
+       matched_candidate_skills, missing_growth_skills, relevance_score, relevance_bucket, is_junior_friendly,
+       relevance_reason, first_seen_at, last_seen_at
+FROM ({scored_base})

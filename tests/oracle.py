@@ -13,7 +13,7 @@ from jobpulse.operators.reference_sql import statement
 
 
 def _norm(v):
-    if v is None:
+    if v is None or type(v).__name__ in ("NAType", "NaTType"):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
