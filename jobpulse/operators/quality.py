@@ -59,9 +59,9 @@ def check_not_null(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame, a
         row_rules(az_raw, "az_raw_postings", F.col("raw_job_posting_id"), _null_rules(raw_cols)),
     ]
     if snapshots is not None:
-        frames.append(row_rules(snapshots, "snapshots", F.col("snapshot_id"), _null_rules(["snapshot_id"])))
+        frames.append(row_rules(snapshots, "build_snapshots", F.col("snapshot_id"), _null_rules(["snapshot_id"])))
     if current is not None:
-        frames.append(row_rules(current, "current_postings", F.col("source_job_key"), _null_rules(["source_job_key"])))
+        frames.append(row_rules(current, "derive_current_postings", F.col("source_job_key"), _null_rules(["source_job_key"])))
     return union_all(frames)
 
 
@@ -77,7 +77,7 @@ def check_unique_keys(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame
               _repeated(ft_raw, "ft_raw_postings", "raw_job_posting_id"),
               _repeated(az_raw, "az_raw_postings", "raw_job_posting_id")]
     if current is not None:
-        frames.append(_repeated(current, "current_postings", "source_job_key"))
+        frames.append(_repeated(current, "derive_current_postings", "source_job_key"))
     return union_all(frames)
 
 
@@ -94,8 +94,8 @@ def check_accepted_values(batches: DataFrame, requests: DataFrame, ft_raw: DataF
         row_rules(requests, "api_requests", F.col("request_id"), [feeds, _accepted("http_method", R.HTTP_METHODS)]),
         row_rules(ft_raw, "ft_raw_postings", F.col("raw_job_posting_id"), [feeds]),
         row_rules(az_raw, "az_raw_postings", F.col("raw_job_posting_id"), [feeds]),
-        row_rules(staged, "staged_postings", F.col("raw_job_posting_id"),
-                  [feeds, _accepted("work_mode", R.WORK_MODES), _accepted("seniority_level", R.SENIORITY_LEVELS)]),
+        row_rules(staged, "stage_postings", F.col("raw_job_posting_id"),
+                  [_accepted("work_mode", R.WORK_MODES), _accepted("seniority_level", R.SENIORITY_LEVELS)]),
     ])
 
 
@@ -166,20 +166,20 @@ def check_staging_lineage(staged: DataFrame, ft_raw: DataFrame, az_raw: DataFram
     keys = ["raw_job_posting_id", "batch_id", "request_id", "source_job_key"]
     raw = ft_raw.select(*keys).unionByName(az_raw.select(*keys)).distinct()
     return (staged.select(*keys).join(raw, keys, "left_anti")
-            .select(F.lit("staged_postings").alias("table_name"), F.col("raw_job_posting_id").alias("row_key"),
+            .select(F.lit("stage_postings").alias("table_name"), F.col("raw_job_posting_id").alias("row_key"),
                     F.lit(None).cast("string").alias("detail")))
 
 
 def check_snapshot_lineage(snapshots: DataFrame, staged: DataFrame) -> DataFrame:
     keys = ["raw_job_posting_id", "batch_id", "source_job_key"]
     return (snapshots.select("snapshot_id", *keys).join(staged.select(*keys).distinct(), keys, "left_anti")
-            .select(F.lit("snapshots").alias("table_name"), F.col("snapshot_id").alias("row_key"),
+            .select(F.lit("build_snapshots").alias("table_name"), F.col("snapshot_id").alias("row_key"),
                     F.lit(None).cast("string").alias("detail")))
 
 
 def check_seen_order(current: DataFrame) -> DataFrame:
     f, l = F.col("first_seen_at"), F.col("last_seen_at")
-    return row_rules(current, "current_postings", F.col("source_job_key"),
+    return row_rules(current, "derive_current_postings", F.col("source_job_key"),
                      [(f.isNull() | l.isNull(), "missing"), (f > l, "reversed")], first_only=True)
 
 
@@ -189,7 +189,7 @@ def check_no_stale_active(scored: DataFrame, scope_latest: DataFrame) -> DataFra
     j = scored.where(F.col("is_active").eqNullSafe(True)).join(
         sl, (F.col("source_name") == F.col("_f")) & (F.col("latest_search_scope_key") == F.col("_s")))
     return (j.where(F.col("latest_batch_id") != F.col("_latest"))
-            .select(F.lit("scored_postings").alias("table_name"), F.col("source_job_key").alias("row_key"),
+            .select(F.lit("score_postings").alias("table_name"), F.col("source_job_key").alias("row_key"),
                     F.col("_latest").alias("detail")))
 
 
@@ -202,7 +202,7 @@ def check_relevance_ranges(scored: DataFrame) -> DataFrame:
     s = F.col("relevance_score")
     rules = [((s < 0) | (s > 100), "relevance_score")]
     rules += [(F.col(c) < 0, c) for c in RELEVANCE_COMPONENTS + ["hard_penalty_score"] + SKILL_COUNTS]
-    return row_rules(scored, "scored_postings", F.col("source_job_key"), rules, first_only=True)
+    return row_rules(scored, "score_postings", F.col("source_job_key"), rules, first_only=True)
 
 
 FIT_BOUNDS = [("candidate_fit_score", 100), ("role_fit_score", 25), ("skill_fit_score", 30),
@@ -217,7 +217,7 @@ def check_fit_contract(jobs: DataFrame) -> DataFrame:
               (F.col("application_priority").isNull() | ~F.col("application_priority").isin(*R.PRIORITIES),
                "application_priority"),
               (F.col("candidate_fit_reason").isNull() | (F.trim("candidate_fit_reason") == ""), "candidate_fit_reason")]
-    return row_rules(jobs, "relevant_jobs", F.col("source_job_key"), rules, first_only=True)
+    return row_rules(jobs, "build_relevant_jobs", F.col("source_job_key"), rules, first_only=True)
 
 
 def _neg(cols):

@@ -57,12 +57,12 @@ def test_planted_faults_are_found(spark):
     assert ("landed_pages", "p1", "batch_id=bX") in rel
     sk = found(quality.check_source_keys(ft, az))
     assert sk == {("az_raw_postings", bad[0], "adzuna:x")}
-    staged = spark.createDataFrame([("x", "indeed", "flying", "mid")],
+    staged = spark.createDataFrame([("x", "adzuna", "flying", "mid")],
                                    "raw_job_posting_id string, source_name string, work_mode string, seniority_level string")
     av = found(quality.check_accepted_values(ledger, reqs, ft, az, staged))
     assert ("load_batches", "b2", "status=done") in av and ("api_requests", "r2", "http_method=get") in av
     assert ("ft_raw_postings", "france_travail-1-b1".replace("france_travail", "indeed"), "source_name=indeed") in av
-    assert ("staged_postings", "x", "work_mode=flying") in av and ("staged_postings", "x", "seniority_level=mid") in av
+    assert ("stage_postings", "x", "work_mode=flying") in av and ("stage_postings", "x", "seniority_level=mid") in av
 
 
 def test_latest_batch_check(spark):
