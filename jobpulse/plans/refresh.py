@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.functions import rules as R
-from jobpulse.operators import fit, ingest
+from jobpulse.operators import fit, ingest, ledger
 from jobpulse.plans.gate import published_marts, quality_gate
 from jobpulse.plans.layers import Layers
 from jobpulse.sources.schemas import RAW_POSTINGS
@@ -39,23 +39,37 @@ def ingest_landed(raw: RawTables) -> tuple[RawTables, DataFrame]:
     log = raw.api_requests.unionByName(ingest.landed_request_log(pages))
     touched = pages.select("batch_id").distinct()
     closes = ingest.close_load_batches(raw.load_batches.join(touched, "batch_id"), log, ft, az)
-    ledger = close_batches(raw.load_batches, closes)
-    return replace(raw, load_batches=ledger, api_requests=log, ft_raw_postings=ft, az_raw_postings=az), closes
+    new_ledger = close_batches(raw.load_batches, closes, log)
+    return replace(raw, load_batches=new_ledger, api_requests=log, ft_raw_postings=ft, az_raw_postings=az), closes
 
 
-def close_batches(ledger: DataFrame, closes: DataFrame) -> DataFrame:
-    """Apply close events to the ledger: the latest event is the batch state."""
-    c = closes.select("batch_id", F.col("status").alias("_st"), F.col("records_loaded").alias("_rl"),
-                      F.col("requests_made").alias("_rm"), F.col("error_message").alias("_err"))
-    j = ledger.join(c, "batch_id", "left")
-    closed = F.col("_st").isNotNull()
-    return j.select(
-        "batch_id", "source_name", "pipeline_name", "started_at", "finished_at",
-        F.when(closed, F.col("_st")).otherwise(F.col("status")).alias("status"), "triggered_by",
-        F.when(closed, F.col("_rl")).otherwise(F.col("records_loaded")).alias("records_loaded"),
-        F.when(closed, F.col("_rm")).otherwise(F.col("requests_made")).alias("requests_made"),
-        F.when(closed, F.col("_err")).otherwise(F.col("error_message")).alias("error_message"),
-        "created_at")
+def close_batches(ledger_rows: DataFrame, closes: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Apply close events to the ledger: the latest event of a batch is its state.
+
+    A close carries the batch's final status and counters; its finish time is
+    the last request finish in the log (else the ledger's own). Closing a batch
+    the ledger does not hold is an error.
+    """
+    ledger.check_closes_known(ledger_rows, closes)
+    c = closes.join(ledger_rows.select("batch_id", F.col("finished_at").alias("_ledger_finish")), "batch_id")
+    if log is not None:
+        c = c.join(log.groupBy("batch_id").agg(F.max("finished_at").alias("_log_finish")), "batch_id", "left")
+        finish = F.coalesce("_log_finish", "_ledger_finish")
+    else:
+        finish = F.col("_ledger_finish")
+    c = c.withColumn("finished_at", finish)
+    events = ledger_rows.withColumn("event_seq", F.lit(0)).unionByName(ledger.close_events(ledger_rows, c))
+    return ledger.ledger_state(events)
+
+
+def store_raw(spark: SparkSession, raw: RawTables, folder: str) -> RawTables:
+    """Write the raw tables changed by ingestion (feed rows, request log, ledger) and read them back."""
+    from jobpulse.sources.tables import read_table
+    out = {}
+    for name in ("load_batches", "api_requests", "ft_raw_postings", "az_raw_postings"):
+        getattr(raw, name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        out[name] = read_table(spark, folder, name)
+    return replace(raw, **out)
 
 
 PUBLISHED = ["snapshots", "current_postings", "scored_postings", "relevant_jobs", "relevant_jobs_flat",
@@ -90,6 +104,7 @@ def full_refresh(spark: SparkSession, raw: RawTables, out_dir: str, as_of=None,
     With `strict`, a failed gate raises after the weekly summary is published.
     """
     loaded, _ = ingest_landed(raw)
+    loaded = store_raw(spark, loaded, f"{out_dir.rstrip('/')}/raw")
     L = StoredLayers(loaded, out_dir, as_of)
     L.build()
     counts = {"snapshots": L.snapshots.count(), "current_postings": L.current.count(),
