@@ -11,6 +11,7 @@ and `as_of` writes the same tables.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,7 @@ def store_raw(spark: SparkSession, raw: RawTables, folder: str) -> RawTables:
     from jobpulse.sources.tables import read_table
     out = {}
     for name in ("load_batches", "api_requests", "ft_raw_postings", "az_raw_postings"):
-        getattr(raw, name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
         out[name] = read_table(spark, folder, name)
     return replace(raw, **out)
 
@@ -86,7 +87,7 @@ class StoredLayers(Layers):
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
 
     def build(self) -> None:
@@ -97,14 +98,17 @@ class StoredLayers(Layers):
 
 
 def full_refresh(spark: SparkSession, raw: RawTables, out_dir: str, as_of=None, strict: bool = False) -> DataFrame:
-    """Run the daily job into `out_dir` and return the row count of each published table.
+    """Run the daily job into a new folder under `out_dir` and return the row count of each published table.
+
+    Each run writes to `out_dir/run=<id>` and never replaces earlier output.
 
     The run status (`passed` or `failed`, with the violation count) is written
     to `out_dir/_run_status.json`; violations go to `out_dir/quality_violations`.
     With `strict`, a failed gate raises after the weekly summary is published.
     """
+    out_dir = f"{out_dir.rstrip('/')}/run={uuid.uuid4().hex}"
     loaded, _ = ingest_landed(raw)
-    loaded = store_raw(spark, loaded, f"{out_dir.rstrip('/')}/raw")
+    loaded = store_raw(spark, loaded, f"{out_dir}/raw")
     L = StoredLayers(loaded, out_dir, as_of)
     L.build()
     counts = {"snapshots": L.snapshots.count(), "current_postings": L.current.count(),
@@ -119,7 +123,7 @@ def full_refresh(spark: SparkSession, raw: RawTables, out_dir: str, as_of=None,
     for name, df in stored.items():
         counts[name] = df.count()
     status = {"status": "passed" if n_bad == 0 else "failed", "violations": n_bad}
-    spark.createDataFrame([(json.dumps(status),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(status),)], "value string").coalesce(1).write.text(
         f"{L.out_dir}/_run_status.json")
     if strict and n_bad:
         raise RuntimeError(f"quality gate failed with {n_bad} violations")

@@ -5,7 +5,7 @@ in Spark's state store (winner by business time, last sighting, first and
 last retrieval, count, seen scopes and batches); the aggregation is keyed by
 `source_job_key` and checkpointed, so a restart resumes without double
 counting. Rows updated by a micro-batch are upserted into a versioned table
-(`epoch=<id>`; a replayed epoch rewrites its own version). The current state
+(`epoch=<id>`, written as committed attempts that are never deleted). The current state
 is that table joined to the scope timelines of the ledger and request log.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobpulse.operators import lifecycle, staging
+from jobpulse.plans import commits
 from jobpulse.sources.schemas import RAW_POSTINGS
 
 
@@ -44,7 +45,7 @@ def start_state_stream(spark: SparkSession, ft_dir: str, az_dir: str, table_dir:
         prev = _latest_epoch(spark_, table, below=epoch)
         out = batch if prev is None else prev.join(batch.select("source_job_key"), "source_job_key",
                                                    "left_anti").unionByName(batch)
-        out.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+        commits.write_attempt(out, f"{table}/epoch={epoch}")
 
     w = rollup.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -52,19 +53,10 @@ def start_state_stream(spark: SparkSession, ft_dir: str, az_dir: str, table_dir:
 
 
 def _latest_epoch(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    epochs = []
-    for st in fs.listStatus(path):
-        n = st.getPath().getName()
-        if n.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            e = int(n[6:])
-            if below is None or e < below:
-                epochs.append(e)
-    return spark.read.parquet(f"{table}/epoch={max(epochs)}") if epochs else None
+    """The committed table version of the latest micro-batch (before `below`, if given)."""
+    epochs = {int(k): v for k, v in commits.committed_keys(spark, table, "epoch=").items()
+              if below is None or int(k) < below}
+    return spark.read.parquet(epochs[max(epochs)]) if epochs else None
 
 
 def current_state(spark: SparkSession, table_dir: str, ledger: DataFrame, requests: DataFrame) -> DataFrame:
