@@ -6,11 +6,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from jobpulse.session import get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from jobpulse.session import get_session
     ck = tempfile.mkdtemp(prefix="jobpulse-test-ckpt-")
     s = get_session("local[4]", "jobpulse-tests", conf={
         "spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false",

@@ -16,14 +16,14 @@ def scored(layers):
 
 
 def _open(df):
-    return df[df.is_active.isna() | (df.is_active == True)]  # noqa: E712
+    return df[df.is_active.isna() | df.is_active.eq(True)]
 
 
 def test_market_overview(layers, scored):
     (o,) = marts.market_overview(layers.scored).collect()
     op = _open(scored)
     assert o.total_current_job_postings == len(scored)
-    assert o.active_job_count == len(op) and o.inactive_job_count == int((scored.is_active == False).sum())  # noqa: E712
+    assert o.active_job_count == len(op) and o.inactive_job_count == int(scored.is_active.eq(False).sum())
     assert o.distinct_companies == scored[scored.company_name != "unknown"].company_name.nunique()
     assert o.distinct_locations == scored[scored.city != "unknown"].city.nunique()
     assert o.relevant_job_count == int((op.relevance_score >= 60).sum())
