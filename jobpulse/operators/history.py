@@ -57,8 +57,12 @@ def posting_churn_by_batch(snapshots: DataFrame, batches: DataFrame, current: Da
 def active_postings_by_batch(snapshots: DataFrame, batches: DataFrame, requests: DataFrame) -> DataFrame:
     """Open and closed postings of each feed right after each successful batch."""
     starts = batches.select("batch_id", F.col("started_at").alias("bt"))
-    # Snapshots of ledger batches only (a batch outside the ledger has no start time).
-    s = snapshots.join(starts, "batch_id")
+    # Snapshots of ledger batches only (a batch outside the ledger has no start time). Copies of raw
+    # rows may be present: every step below is a maximum or a presence test, which copies do not change.
+    # The per-time maxima and the running window share one shuffle on the posting key.
+    s = (snapshots.select("source_job_key", "source_name", "batch_id", "search_scope_key", "raw_job_posting_id",
+                          "retrieved_at", "updated_at", "published_at")
+         .join(starts, "batch_id").repartition("source_job_key"))
     vt = F.coalesce("updated_at", "published_at", "retrieved_at")
     order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),
                      F.col("raw_job_posting_id"))
@@ -72,23 +76,25 @@ def active_postings_by_batch(snapshots: DataFrame, batches: DataFrame, requests:
                            F.lead("bt").over(w).alias("next_bt"),
                            F.row_number().over(w).alias("k")))
     tl = scope_timelines(scope_batches(batches, requests)).select(
-        F.col("source_name").alias("_f"), F.col("search_scope_key").alias("_s"), "timeline")
+        F.col("source_name").alias("_f"), F.col("search_scope_key").alias("_s"), "timeline_ids", "timeline_times")
     seg = seg.join(tl, (F.col("source_name") == F.col("_f")) & (F.col("win.c.search_scope_key") == F.col("_s")), "left")
-    tline = F.coalesce(F.col("timeline"), F.array())
-    wb = F.col("win.c.batch_id")
-    mine = F.filter(tline, lambda e: e["b"] == wb)
-    in_tl = F.size(mine) > 0
-    mine_t = F.try_element_at(mine, F.lit(1))["t"]
-    later = F.filter(tline, lambda e: (e["t"] > mine_t) | ((e["t"] == mine_t) & (e["b"] > wb)))
-    close_at = F.when(in_tl, F.try_element_at(later, F.lit(1))["t"]).otherwise(F.try_element_at(tline, F.lit(1))["t"])
+    # The winner's place in its scope's ordered successful batches (0 when it is not one of them):
+    # the next one closes the posting; a winner from any other batch is open only until the first.
+    pos = F.coalesce(F.array_position(F.col("timeline_ids"), F.col("win.c.batch_id")), F.lit(0))
+    close_at = F.try_element_at(F.col("timeline_times"), (pos + 1).cast("int"))
     end = F.least(F.col("next_bt"), close_at)  # least skips nulls; null means open to the end
     seg = seg.select("source_name", "bt", "k", end.alias("end"))
-    active_events = seg.where(F.col("end").isNull() | (F.col("end") > F.col("bt")))
-    events = (active_events.select("source_name", F.col("bt").alias("t"), F.lit(1).alias("d_active"), F.lit(0).alias("d_seen"))
-              .unionByName(active_events.where(F.col("end").isNotNull())
-                           .select("source_name", F.col("end").alias("t"), F.lit(-1).alias("d_active"), F.lit(0).alias("d_seen")))
-              .unionByName(seg.where(F.col("k") == 1)
-                           .select("source_name", F.col("bt").alias("t"), F.lit(0).alias("d_active"), F.lit(1).alias("d_seen"))))
+    open_seg = F.col("end").isNull() | (F.col("end") > F.col("bt"))
+
+    def event(t, d_active, d_seen):
+        return F.struct(t.alias("t"), F.lit(d_active).alias("d_active"), F.lit(d_seen).alias("d_seen"))
+
+    # Each segment yields its events from one generator: opens at its start, closes at its end,
+    # and the posting's first sighting counts it as seen from then on.
+    events = seg.select("source_name", F.inline(F.array_compact(F.array(
+        F.when(open_seg, event(F.col("bt"), 1, 0)),
+        F.when(open_seg & F.col("end").isNotNull(), event(F.col("end"), -1, 0)),
+        F.when(F.col("k") == 1, event(F.col("bt"), 0, 1))))))
     ok = _success(batches)
     points = ok.select("source_name", F.col("started_at").alias("t"), F.lit(0).alias("d_active"), F.lit(0).alias("d_seen"))
     per_t = events.unionByName(points).groupBy("source_name", "t").agg(

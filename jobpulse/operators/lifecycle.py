@@ -72,10 +72,12 @@ def scope_latest_batch(scope_batch_rows: DataFrame) -> DataFrame:
 
 
 def scope_timelines(scope_batch_rows: DataFrame) -> DataFrame:
-    """Per scope: its successful batches as an array ordered by start then id, and the latest one."""
+    """Per scope: its successful batches as an array ordered by start then id (also as parallel
+    arrays of ids and start times, for lookups by position), and the latest one."""
     arr = F.array_sort(F.collect_list(F.struct(F.col("batch_started_at").alias("t"), F.col("batch_id").alias("b"))))
     return (scope_batch_rows.groupBy("source_name", "search_scope_key").agg(arr.alias("timeline"))
             .select("source_name", "search_scope_key", "timeline",
+                    F.col("timeline.b").alias("timeline_ids"), F.col("timeline.t").alias("timeline_times"),
                     F.element_at("timeline", -1)["b"].alias("scope_latest_batch_id"),
                     F.element_at("timeline", -1)["t"].alias("scope_latest_batch_started_at")))
 

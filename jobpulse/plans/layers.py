@@ -19,7 +19,7 @@ from jobpulse.sources.tables import RawTables
 
 class Layers:
     def __init__(self, raw: RawTables, as_of=None, shared: bool = False):
-        """With `shared`, snapshots, current and scored postings are stored once
+        """With `shared`, staged, current and scored postings are stored once
         (for jobs that read them from several branches)."""
         self.raw = raw
         self.as_of = as_of
@@ -38,16 +38,20 @@ class Layers:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return staging.stage_postings(self.raw.ft_raw_postings, self.raw.az_raw_postings)
+        return self._keep(staging.stage_postings(self.raw.ft_raw_postings, self.raw.az_raw_postings), "staged")
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self._keep(lifecycle.build_snapshots(self.staged), "snapshots")
+        # A projection of the staged rows; when those are stored it needs no storing of its own.
+        return lifecycle.build_snapshots(self.staged)
 
     @cached_property
     def sightings(self) -> DataFrame:
         """Snapshots built without removing copies of raw rows; only the per-posting
-        rollup reads these, and it counts distinct raw ids."""
+        rollup reads these, and it counts distinct raw ids. When staged rows are
+        stored, they serve directly."""
+        if self.shared:
+            return self.snapshots
         return lifecycle.build_snapshots(staging.stage_postings(
             self.raw.ft_raw_postings, self.raw.az_raw_postings, distinct=False))
 

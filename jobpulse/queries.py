@@ -89,7 +89,7 @@ def posting_churn_by_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def active_postings_by_batch(spark: SparkSession, base: str) -> DataFrame:
     L = _layers(spark, base)
-    return history.active_postings_by_batch(L.snapshots, L.raw.load_batches, L.raw.api_requests)
+    return history.active_postings_by_batch(L.sightings, L.raw.load_batches, L.raw.api_requests)
 
 
 # ------------------------------------------------------------------ scoring
