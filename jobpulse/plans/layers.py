@@ -18,19 +18,22 @@ from jobpulse.sources.tables import RawTables
 
 
 class Layers:
-    def __init__(self, raw: RawTables, as_of=None, shared: bool = False):
-        """With `shared`, staged, current and scored postings are stored once
-        (for jobs that read them from several branches)."""
+    def __init__(self, raw: RawTables, as_of=None, shared: bool | frozenset[str] = False):
+        """`shared` names the layers to store once ("staged", "current", "scored"), or True for
+        all of them, for jobs that read them from several branches."""
         self.raw = raw
         self.as_of = as_of
         self.shared = shared
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str, as_of=None, shared: bool = False) -> "Layers":
+    def load(cls, spark: SparkSession, base: str, as_of=None, shared: bool | frozenset[str] = False) -> "Layers":
         return cls(RawTables.load(spark, base), as_of, shared)
 
+    def _stores(self, name: str) -> bool:
+        return self.shared is True or (not isinstance(self.shared, bool) and name in self.shared)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return cut_lineage(df, name) if self.shared else df
+        return cut_lineage(df, name) if self._stores(name) else df
 
     @cached_property
     def skills(self) -> list[Skill]:
@@ -50,7 +53,7 @@ class Layers:
         """Snapshots built without removing copies of raw rows; only the per-posting
         rollup reads these, and it counts distinct raw ids. When staged rows are
         stored, they serve directly."""
-        if self.shared:
+        if self._stores("staged"):
             return self.snapshots
         return lifecycle.build_snapshots(staging.stage_postings(
             self.raw.ft_raw_postings, self.raw.az_raw_postings, distinct=False))

@@ -19,9 +19,9 @@ def _layers(spark: SparkSession, base: str) -> Layers:
     return Layers.load(spark, base)
 
 
-def _shared(spark: SparkSession, base: str) -> Layers:
-    """Layers stored once, for jobs that read them from several branches."""
-    return Layers.load(spark, base, shared=True)
+def _shared(spark: SparkSession, base: str, layers: frozenset[str] = frozenset({"scored"})) -> Layers:
+    """Layers with the named ones stored once, for jobs that read them from several branches."""
+    return Layers.load(spark, base, shared=layers)
 
 
 # ------------------------------------------------------------------ staging
@@ -510,7 +510,7 @@ def check_weekly_reconciles(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     from jobpulse.plans.gate import quality_gate as gate
-    return gate(_shared(spark, base))
+    return gate(_shared(spark, base, frozenset({"staged", "current", "scored"})))
 
 
 def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_of=None) -> DataFrame:
