@@ -105,3 +105,26 @@ def active_postings_by_batch(snapshots: DataFrame, batches: DataFrame, requests:
     return (ok.join(cum, (ok["source_name"] == cum["source_name"]) & (ok["started_at"] == cum["t"]))
             .select("batch_id", ok["source_name"], "started_at", F.col("active").cast("bigint").alias("active_postings"),
                     (F.col("seen") - F.col("active")).cast("bigint").alias("closed_postings")))
+
+
+def posting_lifetimes(current: DataFrame, as_of=None) -> DataFrame:
+    """How long postings stay open, per feed and search scope of their winning version.
+
+    A closed posting with a missing-since batch lived from its first sighting to
+    the start of that batch; an open posting's age runs to `as_of`. Days are
+    fractional; the median is approximate (rank error about 1/10,000).
+    """
+    from jobpulse.functions.timefn import as_of_literal
+    now = as_of_literal(as_of)
+    days = F.lit(86_400_000_000.0)
+    lived = (F.unix_micros("missing_since_started_at") - F.unix_micros("first_seen_at")) / days
+    age = (F.unix_micros(now) - F.unix_micros("first_seen_at")) / days
+    closed = F.col("missing_since_batch_id").isNotNull()
+    is_open = F.coalesce("is_active", F.lit(True))
+    return (current.groupBy("source_name", F.col("latest_search_scope_key").alias("search_scope_key")).agg(
+        F.count_if(closed).alias("closed_postings"),
+        F.avg(F.when(closed, lived)).alias("avg_days_open"),
+        F.percentile_approx(F.when(closed, lived), 0.5, 10000).alias("median_days_open"),
+        F.max(F.when(closed, lived)).alias("max_days_open"),
+        F.count_if(is_open).alias("open_postings"),
+        F.avg(F.when(is_open, age)).alias("avg_open_age_days")))

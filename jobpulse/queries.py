@@ -521,3 +521,7 @@ def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_
     from jobpulse.sources.tables import RawTables
     out = out_dir or f"{checkpoint_root(spark)}/published-{uuid.uuid4().hex}"
     return run(spark, RawTables.load(spark, base), out, as_of)
+
+
+def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    return history.posting_lifetimes(_layers(spark, base).current)

@@ -75,3 +75,24 @@ def test_posting_churn_brute_force(spark, sf001):
     got = {r.batch_id: (r.seen_postings, r.new_postings, r.closed_postings)
            for r in Q.posting_churn_by_batch(spark, sf001).collect()}
     assert got == want
+
+
+def test_posting_lifetimes_brute_force(spark, sf001):
+    import datetime as dt
+
+    from jobpulse.plans.layers import Layers
+    cur = Layers.load(spark, sf001).current.toPandas()
+    got = {(r.source_name, r.search_scope_key): r for r in Q.posting_lifetimes(spark, sf001).collect()}
+    now = pd.Timestamp(dt.datetime(2026, 6, 30, 12))
+    for (feed, scope), g in cur.groupby(["source_name", "latest_search_scope_key"]):
+        r = got[(feed, scope)]
+        closed = g[g.missing_since_batch_id.notna()]
+        lived = (closed.missing_since_started_at - closed.first_seen_at).dt.total_seconds() / 86400
+        opened = g[g.is_active.isna() | g.is_active.eq(True)]
+        assert r.closed_postings == len(closed) and r.open_postings == len(opened)
+        if len(closed):
+            assert abs(r.avg_days_open - lived.mean()) < 1e-6 and abs(r.max_days_open - lived.max()) < 1e-6
+            assert lived.quantile(0.0) <= r.median_days_open <= lived.max()
+        age = (now - opened.first_seen_at.dt.tz_localize(None)).dt.total_seconds() / 86400 if len(opened) else None
+        if len(opened):
+            assert abs(r.avg_open_age_days - age.mean()) < 1e-6
