@@ -259,11 +259,20 @@ def request_failed(requests: DataFrame | None = None) -> Column:
 def close_load_batches(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
     """Final state of each batch that logged requests, from its request log and loaded rows."""
     failed = request_failed()
-    errs = F.array_sort(F.collect_list(F.when(failed, F.struct("started_at", "request_id", "error_message"))))
     per = requests.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("requests_made"),
-        F.count_if(failed).alias("failed_requests"),
-        errs.alias("_errs"))
+        F.count_if(failed).alias("failed_requests"))
+    # Each error adds at least one character and a separator, so no more than the first
+    # ERROR_TEXT_LIMIT failed requests of a batch can show in its text: the list gathered per
+    # batch stays bounded however many requests one batch holds (the row_number limit runs as a
+    # top-k on each partition before the shuffle).
+    first = Window.partitionBy("batch_id").orderBy("started_at", "request_id")
+    errs = (requests.where(failed).select("batch_id", "started_at", "request_id", "error_message",
+                                          F.row_number().over(first).alias("_n"))
+            .where(F.col("_n") <= R.ERROR_TEXT_LIMIT)
+            .groupBy("batch_id")
+            .agg(F.array_sort(F.collect_list(F.struct("started_at", "request_id", "error_message"))).alias("_errs")))
+    per = per.join(errs, "batch_id", "left")
     raw_ids = (ft_raw.select("batch_id", "raw_job_posting_id").unionByName(az_raw.select("batch_id", "raw_job_posting_id"))
                .groupBy("batch_id").agg(F.count_distinct("raw_job_posting_id").alias("records_loaded")))
     j = (batches.select("batch_id").distinct().join(per, "batch_id").join(raw_ids, "batch_id", "left"))
@@ -271,7 +280,8 @@ def close_load_batches(batches: DataFrame, requests: DataFrame, ft_raw: DataFram
     status = (F.when(F.col("failed_requests") == 0, "success")
               .when((F.col("requests_made") > F.col("failed_requests")) | (loaded > 0), "partial_success")
               .otherwise("failed"))
-    text = F.substring(F.array_join(F.transform("_errs", lambda e: e["error_message"]), "; "), 1, R.ERROR_TEXT_LIMIT)
+    messages = F.coalesce(F.col("_errs.error_message"), F.array().cast("array<string>"))
+    text = F.substring(F.array_join(messages, "; "), 1, R.ERROR_TEXT_LIMIT)
     return j.select("batch_id", F.col("requests_made").cast("int"), F.col("failed_requests").cast("int"),
                     loaded.cast("int").alias("records_loaded"), status.alias("status"),
                     F.when(F.col("failed_requests") > 0, text).alias("error_message"))
