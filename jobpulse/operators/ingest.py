@@ -262,12 +262,11 @@ def close_load_batches(batches: DataFrame, requests: DataFrame, ft_raw: DataFram
     per = requests.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("requests_made"),
         F.count_if(failed).alias("failed_requests"))
-    # Each error adds at least one character and a separator, so no more than the first
-    # ERROR_TEXT_LIMIT failed requests of a batch can show in its text: the list gathered per
-    # batch stays bounded however many requests one batch holds (the row_number limit runs as a
-    # top-k on each partition before the shuffle).
+    # Each message adds at least its separator, so no more than the first ERROR_TEXT_LIMIT failed
+    # requests with a message can show in a batch's text: the list gathered per batch stays
+    # bounded however many requests one batch holds.
     first = Window.partitionBy("batch_id").orderBy("started_at", "request_id")
-    errs = (requests.where(failed).select("batch_id", "started_at", "request_id", "error_message",
+    errs = (requests.where(failed & F.col("error_message").isNotNull()).select("batch_id", "started_at", "request_id", "error_message",
                                           F.row_number().over(first).alias("_n"))
             .where(F.col("_n") <= R.ERROR_TEXT_LIMIT)
             .groupBy("batch_id")
