@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from jobpulse.operators.reference_sql import statement
+from jobpulse.operators.sql_statements import statement
 
 
 def _norm(v):

@@ -5,7 +5,7 @@ import duckdb
 import pandas as pd
 
 from jobpulse import queries as Q
-from jobpulse.operators.reference_sql import statement
+from jobpulse.operators.sql_statements import statement
 
 
 def _duck(base):

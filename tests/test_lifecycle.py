@@ -4,7 +4,7 @@ from jobpulse import queries as Q
 from jobpulse.operators import lifecycle, staging
 from jobpulse.sources.schemas import API_REQUESTS, LOAD_BATCHES
 from tests.helpers import raw_df, raw_row
-from tests.oracle import assert_matches_statement
+from tests.sqlcheck import assert_matches_statement
 
 UTC = dt.timezone.utc
 FT = "france_travail"

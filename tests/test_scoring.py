@@ -6,7 +6,7 @@ from jobpulse import queries as Q
 from jobpulse.operators import fit, relevance
 from jobpulse.operators.skills import load_skills
 from jobpulse.sources.tables import read_table
-from tests.oracle import assert_matches_statement
+from tests.sqlcheck import assert_matches_statement
 
 AS_OF = dt.datetime(2026, 6, 30, 12, 0, tzinfo=dt.timezone.utc)
 COLS = ("source_job_key string, source_name string, is_active boolean, job_title string, normalized_title string, "

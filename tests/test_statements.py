@@ -1,8 +1,8 @@
 import pytest
 
 from jobpulse import queries as Q
-from jobpulse.operators.reference_sql import STATEMENTS
-from tests.oracle import assert_matches_statement
+from jobpulse.operators.sql_statements import STATEMENTS
+from tests.sqlcheck import assert_matches_statement
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
