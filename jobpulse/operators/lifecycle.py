@@ -139,25 +139,38 @@ def posting_last_sighting(snapshots: DataFrame) -> DataFrame:
             .select("source_job_key", "s.*"))
 
 
-def _missing_since(timeline, seen_in, scope, t):
-    """First batch of the timeline after `t` that did not see the posting in `scope`."""
-    seen_batches = F.transform(F.filter(seen_in, lambda x: x["search_scope_key"] == scope), lambda x: x["batch_id"])
-    later = F.filter(timeline, lambda e: (e["t"] > t) & ~F.array_contains(seen_batches, e["b"]))
-    return F.try_element_at(later, F.lit(1))
+def _seen_batches(seen_in, scope):
+    """Batches in which the posting was seen within `scope`."""
+    return F.transform(F.filter(seen_in, lambda x: x["search_scope_key"] == scope), lambda x: x["batch_id"])
+
+
+def _missing_since(ids, times, seen, t):
+    """First batch of the ordered timeline that started after `t` and did not see the posting.
+
+    One pass over the timeline keeps the later batches; `array_except` (order kept) removes
+    those that saw the posting, and the start time is looked up by position.
+    """
+    later = F.filter(ids, lambda b, i: times[i] > t)
+    first = F.try_element_at(F.array_except(later, F.coalesce(seen, F.array().cast("array<string>"))), F.lit(1))
+    at = F.try_element_at(times, F.coalesce(F.array_position(ids, first), F.lit(0)).cast("int"))
+    return F.struct(first.alias("b"), F.when(first.isNotNull(), at).alias("t"))
 
 
 def current_from_rollup(rollup: DataFrame, timelines: DataFrame) -> DataFrame:
     """Join the per-posting rollup to the scope timelines of its sighting and winner scopes."""
     sight_tl = timelines.select(
-        F.col("source_name").alias("_sf"), F.col("search_scope_key").alias("_ss"), F.col("timeline").alias("_tl"))
+        F.col("source_name").alias("_sf"), F.col("search_scope_key").alias("_ss"),
+        F.col("timeline_ids").alias("_ids"), F.col("timeline_times").alias("_times"))
     win_tl = timelines.select(
         F.col("source_name").alias("_wf"), F.col("search_scope_key").alias("_ws"),
         F.col("scope_latest_batch_id").alias("_latest"))
     r = rollup.select("*", F.col("w.source_name").alias("_feed"))
     j = (r.join(sight_tl, (F.col("_feed") == F.col("_sf")) & (F.col("s.search_scope_key") == F.col("_ss")), "left")
          .join(win_tl, (F.col("_feed") == F.col("_wf")) & (F.col("w.search_scope_key") == F.col("_ws")), "left"))
-    miss = _missing_since(F.coalesce(F.col("_tl"), F.array()), F.col("seen_in"), F.col("s.search_scope_key"),
-                          F.col("s.retrieved_at"))
+    j = j.withColumn("_seen", _seen_batches(F.col("seen_in"), F.col("s.search_scope_key")))
+    miss = _missing_since(F.coalesce(F.col("_ids"), F.array().cast("array<string>")),
+                          F.coalesce(F.col("_times"), F.array().cast("array<timestamp>")),
+                          F.col("_seen"), F.col("s.retrieved_at"))
     w_cols = [c for c in rollup.schema["w"].dataType.fieldNames()
               if c not in ("source_job_key", "raw_job_posting_id", "batch_id", "search_scope_key",
                            "request_id")]
