@@ -50,4 +50,7 @@ class RawTables:
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "RawTables":
+        """Read every raw table. All instants are UTC: the session time zone is pinned to UTC,
+        so text times without an offset and date cut-offs mean the same on every cluster."""
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         return cls(**{n: read_table(spark, base, n) for n in TABLE_SCHEMAS})
