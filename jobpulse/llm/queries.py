@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import exact_dedup, mixing, quality
+from jobpulse.llm import exact_dedup, mixing, quality, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = quality.quality_scores(_table(spark, sf_dir, "documents"), labels, ~fold(3, 1))
     return scored.select("doc_id", fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the documents is held out from learning."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.toxicity_scores(_table(spark, sf_dir, "documents"), labels, ~fold(4, 2))
+    return scored.select("doc_id", fold(4, 2).alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").alias("predicted"))
