@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import exact_dedup, mixing, quality, toxicity
+from jobpulse.llm import decontaminate, exact_dedup, mixing, quality, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.toxicity_scores(_table(spark, sf_dir, "documents"), labels, ~fold(4, 2))
     return scored.select("doc_id", fold(4, 2).alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat passages of benchmark items, and of which."""
+    found = decontaminate.contamination(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", F.col("words").alias("n_words"), F.col("hit_words").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("hit_words") > 0).alias("contaminated"), "spans")
