@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import decontaminate, exact_dedup, mixing, quality, toxicity
+from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, quality, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = decontaminate.contamination(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", F.col("words").alias("n_words"), F.col("hit_words").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("hit_words") > 0).alias("contaminated"), "spans")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where the first and last name stand."""
+    found = licenses.license_matches(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    starts = F.transform(F.filter("matches", lambda m: m["phrase"]), lambda m: m["start"].cast("long"))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id", F.col("words").alias("n_words"), F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.filter("matches", lambda m: m["phrase"])).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.col("matches.share")), F.lit(0.0)).alias("score"))
