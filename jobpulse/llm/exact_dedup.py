@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobpulse.llm.groups import join_groups
 from jobpulse.llm.text import lower_ascii
 from jobpulse.plans.materialize import cut_lineage
 from jobpulse.session import checkpoint_root
@@ -24,8 +25,6 @@ from jobpulse.session import checkpoint_root
 BUCKET_ENTRIES = 50_000
 #: The directory never has over 2**16 places; beyond that, buckets grow.
 MOST_BITS = 16
-#: Texts with over this share of all rows are looked up by broadcast: there are at most 1/HOT_SHARE of them.
-HOT_SHARE = 1e-3
 
 
 def directory_places(counts: dict[int, int], bucket_entries: int, most_bits: int) -> tuple[int, list[tuple[int, int]]]:
@@ -86,12 +85,7 @@ def exact_groups(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     keys = cut_lineage(docs.select("doc_id", text.alias("bytes")).select(
         "doc_id", F.xxhash64("bytes").alias("key"), F.sha2("bytes", 256).alias("text_sha256")), "text-keys")
     index = build_index(docs, keys, bucket_entries).drop("bucket", "chain")
-    hot = F.col("group_size") > max(1, int(keys.count() * HOT_SHARE))
-    by = ["key", "text_sha256"]
-    known = keys.join(F.broadcast(index.filter(hot)), by, "left")
-    found = known.filter("group_size is not null").unionByName(
-        known.filter("group_size is null").select("doc_id", *by).join(index.filter(~hot), by))
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    return join_groups(keys, index, ["key", "text_sha256"], "group_size").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:

@@ -28,13 +28,12 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Usual wording of license notices, and the label of each.
 NOTICES = {
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by 4 0": "cc-by",
+    "licensed under cc by nc 4 0": "creative-commons",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "this work is licensed under a creative commons attribution 4 0 international license": "creative-commons",
 }
 
 FOUND = "struct<words:bigint,matches:array<struct<label:string,start:int,words:int,share:double,phrase:boolean>>>"

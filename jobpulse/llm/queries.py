@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, quality, toxicity
+from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.col("words").alias("n_words"), F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(F.filter("matches", lambda m: m["phrase"])).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.col("matches.share")), F.lit(0.0)).alias("score"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
