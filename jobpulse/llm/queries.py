@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, quality, simhash, toxicity
+from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, passages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of the rest."""
+    found = passages.without_repeats(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
