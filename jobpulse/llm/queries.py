@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import decontaminate, exact_dedup, licenses, mixing, passages, quality, simhash, toxicity
+from jobpulse.llm import decontaminate, exact_dedup, language_model, licenses, mixing, passages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of the rest."""
     found = passages.without_repeats(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is to a language model; a tenth of the documents is held out from learning."""
+    found = language_model.text_scores(_table(spark, sf_dir, "documents"), ~fold(10, 0))
+    return found.withColumn("held_out", fold(10, 0))
