@@ -173,3 +173,11 @@ def contamination(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS)
         .otherwise(F.concat(done, F.array(x)))) if len(blocks) > 1 else spans
     found = found.withColumns({"words": F.col(f"{names[0]}.words"), "spans": merged, "items": F.array_sort(F.array_distinct(F.concat(*[F.col(f"{n}.items") for n in names])))})
     return found.withColumn("hit_words", F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])).drop(*names)
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS) -> DataFrame:
+    """`docs` without the rows that hold a phrase of any item; all columns stay."""
+    clean = F.lit(True)
+    for block in phrase_blocks(items, words):
+        clean = clean & (F.size(block.column(F.col("text"))["spans"]) == 0)
+    return docs.filter(clean)

@@ -23,6 +23,7 @@ STEMS = (3, 4, 5, 6, 7, 8)
 ROWS, WIDTH, UNITS = 1 << 15, 12, 8
 #: The learning sample: so many documents of each label at most, and so many windows of each.
 SAMPLE, SAMPLE_WINDOWS = {1: 1500, 0: 3000}, 4
+THRESHOLD = 0.3
 #: Windows that are scored at a time, which bounds memory for texts of any length.
 BATCH = 1024
 
@@ -248,7 +249,7 @@ def toxicity(text: Column, judge: Judge) -> Column:
     return _arrow(judge.scores, "double", text)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, threshold: float = THRESHOLD) -> DataFrame:
     """Add `toxicity` and `toxic` (1 from the threshold on) to every row of `docs`.
 
     Learns from the rows of `docs` that `learn_from` picks and `labels` (doc_id,
