@@ -16,7 +16,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
         follows = np.zeros(len(rank), np.int64)
         follows[:-span or None] = rank[span:] + 1 if span < len(rank) else 0
         key = (rank << 32) | follows
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         steps = np.concatenate(([0], np.diff(key[order]) != 0))
         rank = np.empty(len(rank), np.int64)
         rank[order] = np.cumsum(steps)

@@ -9,11 +9,12 @@ same shard wherever they stand.
 1. Anchors are compared across documents; most occur in one document only and
    end here, which keeps what follows small.
 2. Segments (neighbouring strings with one anchor) around shared anchors are cut
-   out. Equal segments become one row before they move, however many documents
-   share them.
-3. Each shard sorts its segments' suffixes by induction, and common prefixes of
-   `length` bytes show in which document each string comes first.
-4. The found ranges return to their documents, merge, and are cut out.
+   out. Equal segments of a bucket of documents are sent once, however many
+   documents share them.
+3. A segment that stays the only one with its anchor has no string in common with
+   another. Each shard sorts the suffixes of all others by induction, and common
+   prefixes of `length` bytes show in which document each string comes first.
+4. The answers return to the buckets; found ranges merge and are cut out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobpulse.llm.packing import pack, unpack, unpack_all
 from jobpulse.llm.suffix_array import common_prefixes, suffix_array
 from jobpulse.llm.text import span_hashes, text_slices
 from jobpulse.plans.materialize import cut_lineage
@@ -107,57 +109,127 @@ def _shared_anchors(buckets: int):
     return of
 
 
+def _occurrences(docs: pa.Table, shared: pa.Table, shards: int, length: int) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """Segments of a bucket's documents whose anchor is shared, by shard and content, and the bytes of each different one.
+
+    The order depends on contents alone, so it is the same whenever the bucket is read.
+    """
+    known = [np.frombuffer(a.as_py(), np.uint32).astype(np.uint64) * np.uint64(shards) + np.uint64(s.as_py()) for s, a in zip(shared["shard"], shared["anchors"], strict=True)]
+    known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+    ids = _ids(docs["doc_id"]) if len(docs) else np.zeros(0, np.int64)
+    columns, contents = [[np.zeros(0, np.uint64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4]], []
+    for a, _, data, offsets in text_slices(docs["text"]) if len(known) and len(docs) else ():
+        start, end, anchor = segments(data, offsets, length)
+        short = (anchor // np.uint64(shards)).astype(np.uint32).astype(np.uint64) * np.uint64(shards) + anchor % np.uint64(shards)
+        own = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
+        start, end, short = start[own], end[own], short[own]
+        doc = np.searchsorted(offsets, start, "right") - 1
+        columns.append([span_hashes(data, start, end), short, ids[a + doc], a + doc, start - offsets[doc], end - start])
+        contents.append((data, start))
+    hashes, anchor, doc, row, start, size = (np.concatenate(x) for x in zip(*columns, strict=True))
+    shard = (anchor % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((hashes, shard))
+    new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))[:len(order)]
+    which = np.cumsum(new) - 1
+    first, took, slices = order[new], 0, []
+    for data, at in contents:
+        inside = (first >= took) & (first < took + len(at))
+        slices.append((inside, data, at[first[inside] - took]))
+        took += len(at)
+    return {"which": which, "doc": doc[order], "row": row[order], "start": start[order], "shard": shard[first], "anchor": anchor[first], "size": size[first], "new": np.flatnonzero(new)}, slices
+
+
 def _shared_segments(shards: int, length: int):
-    """Segments of a bucket's documents whose anchor is shared."""
+    """Send each different segment of a bucket, with its first document, to the shard of its anchor."""
     def of(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        known = [np.frombuffer(a.as_py(), np.uint32).astype(np.uint64) * np.uint64(shards) + np.uint64(s.as_py()) for s, a in zip(shared["shard"], shared["anchors"], strict=True)]
-        known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-        ids, out = _ids(docs["doc_id"]) if len(docs) else np.zeros(0, np.int64), []
-        for a, _, data, offsets in text_slices(docs["text"]) if len(known) and len(docs) else ():
-            start, end, anchor = segments(data, offsets, length)
-            short = (anchor // np.uint64(shards)).astype(np.uint32).astype(np.uint64) * np.uint64(shards) + anchor % np.uint64(shards)
-            own = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
-            start, end, anchor = start[own], end[own], anchor[own]
-            doc = np.searchsorted(offsets, start, "right") - 1
-            bounds = np.concatenate(([0], np.cumsum(end - start))).astype(np.int64)
-            content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(data[_spread(start, end - start)])])
-            out.append(pa.table({"doc_id": ids[a + doc], "start": start - offsets[doc], "anchor": anchor.view(np.int64), "content": content.cast(pa.binary())}))
-        return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "anchor": pa.array([], pa.int64()), "content": pa.array([], pa.binary())})
+        found, slices = _occurrences(docs, shared, shards, length)
+        size, shard = found["size"], found["shard"]
+        least = np.minimum.reduceat(found["doc"], found["new"]) if len(size) else size
+        begin, content = np.cumsum(size) - size, np.empty(int(size.sum()), np.uint8)
+        for inside, data, start in slices:
+            content[_spread(begin[inside], size[inside])] = data[_spread(start, size[inside])]
+        own, cuts = np.unique(shard, return_index=True)
+        cuts = [*cuts.tolist(), len(shard)]
+        begin = np.append(begin, len(content))
+        bucket = (docs if len(docs) else shared)["bucket"][0].as_py()
+        rows = [{"shard": int(s), "bucket": bucket, "sizes": pack(size[a:b]), "least": pack(least[a:b]), "anchors": (found["anchor"][a:b] // np.uint64(shards)).astype(np.uint32).tobytes(),
+                 "content": pa.Codec("zstd", 1).compress(content[begin[a]:begin[b]].tobytes(), asbytes=True)} for s, a, b in zip(own, cuts, cuts[1:], strict=False)]
+        return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int64()), ("bucket", pa.int64()), *((n, pa.binary()) for n in ("sizes", "least", "anchors", "content"))]))
 
     return of
 
 
+def _runs(data: np.ndarray, sizes: np.ndarray, least: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For each string of `length` bytes in some segments, the first document with it: (segment, from, size, document) of runs of neighbours."""
+    text = np.ones(len(data) + len(sizes) + 1, np.uint16)
+    begin = np.cumsum(sizes + 1) - sizes - 1
+    text[_spread(begin, sizes)] = data.astype(np.uint16) + 2
+    text[-1] = 0
+    array = suffix_array(text)
+    group = np.flatnonzero(common_prefixes(text, array)[array] < length)
+    owner = np.append(np.repeat(least, sizes + 1), NO_ID)[array]
+    first = np.empty(len(text), np.int64)
+    first[array] = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(text))))
+    many = sizes - length + 1
+    at, segment = _spread(begin, many), np.repeat(np.arange(len(sizes)), many)
+    first = first[at]
+    new = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (segment[1:] != segment[:-1]))))
+    return segment[new], at[new] - begin[segment[new]], np.diff(np.append(new, len(at))) + length - 1, first[new]
+
+
 def _first_documents(length: int):
-    """For each string of `length` bytes in a shard's segments, the first document with it, as runs of neighbours."""
+    """Answer every bucket, for each of its segments in a shard, which document has its strings first."""
     def of(table: pa.Table) -> pa.Table:
-        _, _, data, offsets = next(text_slices(table["content"], 1 << 62))
-        sizes = np.diff(offsets)
-        text = np.ones(len(data) + len(sizes) + 1, np.int64)
-        begin = offsets[:-1] + np.arange(len(sizes))
-        text[_spread(begin, sizes)] = data.astype(np.int64) + 2
-        text[-1] = 0
-        array = suffix_array(text)
-        group = np.flatnonzero(common_prefixes(text, array)[array] < length)
-        owner = np.append(np.repeat(_ids(table["least"]), sizes + 1), NO_ID)[array]
-        least = np.empty(len(text), np.int64)
-        least[array] = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(text))))
-        many = sizes - length + 1
-        at, segment = _spread(begin, many), np.repeat(np.arange(len(sizes)), many)
-        least = least[at]
-        new = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (segment[1:] != segment[:-1]))))
-        return pa.table({"segment": table["segment"].combine_chunks().take(pa.array(segment[new])), "from": at[new] - begin[segment[new]],
-                         "size": np.diff(np.append(new, len(at))) + length - 1, "least": least[new]})
+        sizes, least = [unpack(x.as_py()) for x in table["sizes"]], unpack_all(table["least"])
+        data = np.concatenate([np.frombuffer(pa.Codec("zstd").decompress(x.as_py(), int(s.sum()), asbytes=True), np.uint8) for x, s in zip(table["content"], sizes, strict=True)])
+        anchors = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["anchors"]])
+        cuts, sizes = np.cumsum([len(s) for s in sizes])[:-1], np.concatenate(sizes)
+        begin = np.cumsum(sizes) - sizes
+        _, at, which = np.unique(span_hashes(data, begin, begin + sizes), return_index=True, return_inverse=True)
+        first = np.full(len(at), NO_ID)
+        np.minimum.at(first, which, least)
+        _, same, times = np.unique(anchors[at], return_inverse=True, return_counts=True)
+        met = np.flatnonzero(times[same] > 1)
+        alone = np.flatnonzero(times[same] == 1)
+        runs = [(alone, np.zeros(len(alone), np.int64), sizes[at][alone], first[alone])]
+        if len(met):
+            segment, *rest = _runs(data[_spread(begin[at][met], sizes[at][met])], sizes[at][met], first[met], length)
+            runs.append((met[segment], *rest))
+        segment, start, size, doc = (np.concatenate(x) for x in zip(*runs, strict=True))
+        order = np.argsort(segment, kind="stable")
+        many = np.bincount(segment, minlength=len(at))
+        upto = np.cumsum(many) - many
+        rows = []
+        for shard, bucket, own in zip(table["shard"], table["bucket"], np.split(which, cuts), strict=True):
+            run = order[_spread(upto[own], many[own])]
+            rows.append({"bucket": bucket.as_py(), "shard": shard.as_py(), "many": pack(many[own]), "start": pack(start[run]), "size": pack(size[run]), "least": pack(doc[run])})
+        return pa.Table.from_pylist(rows)
 
     return of
 
 
-def _kept(docs: pa.Table, ranges: pa.Table) -> pa.Table:
-    """Cut the ranges out of the documents of a bucket: what stays of each, and the merged spans that went."""
+def _ranges(docs: pa.Table, answers: pa.Table, shards: int, length: int) -> np.ndarray:
+    """(row, start, end) of all repeated ranges of a bucket."""
+    is_shared = answers["anchors"].is_valid() if len(answers) else None
+    if not len(docs) or not len(answers):
+        return np.zeros((0, 3), np.int64)
+    found, _ = _occurrences(docs, answers.filter(is_shared), shards, length)
+    answers = answers.filter(answers["many"].is_valid()).sort_by("shard")
+    many, start, size, least = (unpack_all(answers[c]) for c in ("many", "start", "size", "least"))
+    which = found["which"]
+    run, own = _spread((np.cumsum(many) - many)[which], many[which]), np.repeat(np.arange(len(which)), many[which])
+    repeated = least[run] < found["doc"][own]
+    run, own = run[repeated], own[repeated]
+    begin = found["start"][own] + start[run]
+    return np.column_stack((found["row"][own], begin, begin + size[run]))
+
+
+def _kept(docs: pa.Table, where: np.ndarray) -> pa.Table:
+    """Cut ranges out of the documents of a bucket: what stays of each, and the merged spans that went."""
     ids, done = (_ids(docs["doc_id"]) if len(docs) else np.zeros(0, np.int64)), []
-    where = np.column_stack([_ids(ranges[c]) for c in ("doc_id", "start", "end")]) if len(ranges) else np.zeros((0, 3), np.int64)
     where = where[np.lexsort((where[:, 1], where[:, 0]))]
     for a, b, data, offsets in text_slices(docs["text"]) if len(docs) else ():
-        low, high = np.searchsorted(where[:, 0], ids[a:b]), np.searchsorted(where[:, 0], ids[a:b], "right")
+        low, high = np.searchsorted(where[:, 0], np.arange(a, b)), np.searchsorted(where[:, 0], np.arange(a, b), "right")
         for i in range(b - a):
             text, own = data[offsets[i]:offsets[i + 1]], where[low[i]:high[i], 1:]
             spans = []
@@ -191,13 +263,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = docs.select("doc_id", "text", own.alias("bucket"))
     anchors = docs.select("doc_id", "text").mapInArrow(_anchor_rows(buckets, length), "shard long, anchors binary, places binary, ids binary")
     shared = cut_lineage(anchors.groupBy("shard").applyInArrow(_shared_anchors(buckets), "bucket long, shard long, anchors binary"), "shared-anchors")
-    found = parts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
-        _shared_segments(buckets, length), "doc_id long, start long, anchor long, content binary")
-    found = cut_lineage(found.withColumn("segment", F.xxhash64("anchor", "content")), "shared-segments")
-    different = found.groupBy("anchor", "segment", "content").agg(F.min("doc_id").alias("least"))
-    first = different.groupBy(F.pmod("anchor", F.lit(buckets)).alias("shard")).applyInArrow(
-        _first_documents(length), "segment long, from long, size long, least long")
-    ranges = found.select("doc_id", "start", "segment").join(first, "segment").filter("least < doc_id").select(
-        own.alias("bucket"), "doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("from") + F.col("size")).alias("end"))
-    return parts.groupBy("bucket").cogroup(ranges.groupBy("bucket")).applyInArrow(
-        _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:long,end:long>>")
+    sent = parts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
+        _shared_segments(buckets, length), "shard long, bucket long, sizes binary, least binary, anchors binary, content binary")
+    answers = sent.groupBy("shard").applyInArrow(_first_documents(length), "bucket long, shard long, many binary, start binary, size binary, least binary")
+
+    def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        return _kept(docs, _ranges(docs, answers, buckets, length))
+
+    return parts.groupBy("bucket").cogroup(answers.unionByName(shared, allowMissingColumns=True).groupBy("bucket")).applyInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, spans array<struct<start:long,end:long>>")

@@ -9,11 +9,9 @@ from jobpulse.llm.fm_index import suffix_order
 
 def _places(symbols: np.ndarray, next_place: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Deal suffixes to the next free places of their buckets in order: (order, places); moves the places on."""
-    order = np.argsort(symbols, kind="stable")
-    dealt = symbols[order]
-    first = np.searchsorted(dealt, dealt)
-    places = next_place[dealt] + step * (np.arange(len(dealt)) - first)
-    next_place += step * np.bincount(dealt, minlength=len(next_place))
+    order, counts = np.argsort(symbols, kind="stable"), np.bincount(symbols, minlength=len(next_place))
+    places = (next_place - step * (np.cumsum(counts) - counts))[symbols[order]] + step * np.arange(len(order))
+    next_place += step * counts
     return order, places
 
 
@@ -23,7 +21,7 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, bounds: n
     Suffixes that are larger than their successor are induced from below, the
     smaller ones then from above. Within a bucket, only repeats of its own symbol wait for one another.
     """
-    array, count = np.full(len(text), -1), len(bounds) - 1
+    array, count = np.full(len(text), -1, np.int32), len(bounds) - 1
     firsts = np.searchsorted(text[seeds], np.arange(count + 1))
     heads = bounds[:-1].copy()
     for symbol in range(count):
@@ -56,7 +54,7 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, bounds: n
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes of symbols from 1 up that end with a single smallest 0.
+    """Order of all suffixes of symbols up to 65,535 that end with their only 0.
 
     The text of names that the recursion sorts has a large alphabet, for which
     passes over buckets don't pay in numpy; it is ordered by doubling its ranks.
@@ -64,6 +62,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 3:
         return np.arange(n)[::-1]
+    text = text.astype(np.uint16)  # which numpy sorts in linear time
     # A suffix is smaller than the next one if the first differing symbol after it is larger.
     change = np.flatnonzero(text[1:] != text[:-1])
     at = np.searchsorted(change, np.arange(n - 1))
