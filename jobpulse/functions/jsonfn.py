@@ -16,9 +16,14 @@ def text_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def opens_object(raw: Column) -> Column:
+    """True when the first character after JSON's white space opens an object; for valid JSON, that makes it one."""
+    return F.ltrim(raw, F.lit(" \t\r\n")).startswith("{")
+
+
 def is_object_text(raw: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & F.ltrim(raw).startswith("{")
+    return parsed.isNotNull() & opens_object(raw)
 
 
 def canonical_hash(v: Column) -> Column:

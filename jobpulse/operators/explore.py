@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobpulse.plans.materialize import cut_lineage
+
 
 def ranked(df: DataFrame, order: list[Column], limit: int | None = None) -> DataFrame:
     """Add `position` (1-based) in the given order; keep the first `limit` rows if set.
@@ -37,19 +39,17 @@ def best_matches(jobs: DataFrame, n: int = 20) -> DataFrame:
 def positions(df: DataFrame, order: list[Column]) -> DataFrame:
     """1-based position of every row in a total order, without gathering the input in one task.
 
-    The input is range-partitioned and sorted by the order; each row gets its
-    index inside its sorted partition, and a small table of per-partition row
-    counts (one row per partition) supplies each partition's offset.
+    The sorted rows are stored once, each with its partition and its place there.
+    A small table of rows per partition gives the places before each partition.
+    Sorting again could cut the partitions elsewhere, so both read what is stored.
     """
-    s = df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"),
-                                  F.monotonically_increasing_id().alias("_mid"))
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-                            .alias("_off"))
-    return (s.join(F.broadcast(offsets), "_pid")
-            .withColumn("position", (F.coalesce("_off", F.lit(0)) + local + 1).cast("int"))
-            .drop("_pid", "_mid", "_off"))
+    part, place = F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_place")
+    stored = cut_lineage(df.orderBy(*order).select("*", part, place), "positions")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return (stored.join(F.broadcast(offsets), "_part")
+            .withColumn("position", (F.col("_before") + F.col("_place") + 1).cast("int"))
+            .drop("_part", "_place", "_before"))
 
 
 JUNIOR_COLUMNS = ["position", "source_job_key", "job_title", "company_name", "city", "relevance_score",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions import rules as R
-from jobpulse.functions.jsonfn import canonical_hash, is_object_text, parse
+from jobpulse.functions.jsonfn import canonical_hash, is_object_text, opens_object, parse
 from jobpulse.functions.text import scope_slug
 
 # ---------------------------------------------------------------- landed pages
@@ -60,12 +60,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     feed = F.col("source_name")
     container = (F.when(feed == R.FT, _pick_container(F.col("_v"), R.RECORD_CONTAINERS[R.FT]))
                  .when(feed == R.AZ, _pick_container(F.col("_v"), R.RECORD_CONTAINERS[R.AZ])))
-    top_json = F.ltrim(F.col("body"))
     status_ok = F.col("response_status_code").between(200, 299)
     df = pages.withColumn("_v", v)
     is_null_body = F.col("body").isNull() | (F.to_json("_v") == "null")
     top_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    is_obj_body = top_json.startswith("{")
+    is_obj_body = opens_object(F.col("body"))
     cont_arr = F.try_variant_get(container, "$", "array<variant>")
     records = (F.when(is_null_body, F.array())
                .when(top_array.isNotNull(), top_array)
@@ -99,13 +98,13 @@ def landed_records(pages: DataFrame) -> DataFrame:
 
 
 def landed_request_log(pages: DataFrame) -> DataFrame:
-    """One request-log row per landed page, failures included."""
+    """One request-log row per landed page, failures included; headers with credentials are left out."""
     p = parse_pages(pages)
     return p.select(
         "request_id", "batch_id", "source_name", "endpoint", F.lit("GET").alias("http_method"), "request_url",
         F.coalesce("request_params_json", F.lit("{}")).alias("request_params_json"), "search_scope_key",
         "page_number", "page_size", "response_status_code", F.lit(None).cast("int").alias("response_time_ms"),
-        F.coalesce("response_headers_json", F.lit("{}")).alias("response_headers_json"),
+        F.coalesce(F.to_json(_without_credentials(F.col("response_headers_json"))), F.lit("{}")).alias("response_headers_json"),
         F.col("requested_at").alias("started_at"), F.col("received_at").alias("finished_at"),
         F.col("received_at").alias("created_at"), F.col("page_error").alias("error_message"))
 
@@ -215,10 +214,14 @@ def request_paging_ranges(requests: DataFrame) -> DataFrame:
         F.when(hit, F.regexp_extract(h, pat, 3).try_cast("bigint")).alias("range_total"))
 
 
-def redact_request_headers(requests: DataFrame) -> DataFrame:
+def _without_credentials(headers_json: Column) -> Column:
+    """The headers as a map, without those that carry credentials."""
     drop = F.array(*[F.lit(x) for x in R.REDACTED_HEADERS])
-    kept = F.map_filter(_header_map(F.col("response_headers_json")),
-                        lambda k, v: ~F.array_contains(drop, F.lower(k)))
+    return F.map_filter(_header_map(headers_json), lambda k, v: ~F.array_contains(drop, F.lower(k)))
+
+
+def redact_request_headers(requests: DataFrame) -> DataFrame:
+    kept = _without_credentials(F.col("response_headers_json"))
     return requests.select("request_id", F.explode(kept).alias("header_name", "header_value"))
 
 

@@ -1,7 +1,7 @@
 """Skill detection against the skill dictionary.
 
-The dictionary is configuration with a hard size bound (it holds a fixed list
-of skills; `MAX_SKILLS` guards it). It is read once on the driver and compiled
+The dictionary is configuration: a list that people keep, whatever the size of
+the data. It is read once on the driver and compiled
 into literal `rlike` expressions, so every pattern is compiled once per task
 and evaluated inside whole-stage code generation. Joining postings to the
 dictionary with a non-literal pattern would instead recompile a regex per row.
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.text import joined_lower, label_array
 
-MAX_SKILLS = 1000
-
 
 @dataclass(frozen=True)
 class Skill:
@@ -29,11 +27,8 @@ class Skill:
 
 
 def load_skills(dictionary: DataFrame) -> list[Skill]:
-    """Read the dictionary (bounded) in skill order."""
-    rows = (dictionary.select("skill_order", "skill_name", "skill_category", "skill_role", "pattern")
-            .limit(MAX_SKILLS + 1).collect())
-    if len(rows) > MAX_SKILLS:
-        raise ValueError(f"skill dictionary holds more than {MAX_SKILLS} rows")
+    """Read the dictionary, which is configuration, in skill order."""
+    rows = dictionary.select("skill_order", "skill_name", "skill_category", "skill_role", "pattern").collect()
     rows = sorted(rows, key=lambda r: (r.skill_order is None, r.skill_order, r.skill_name))
     return [Skill(r.skill_order, r.skill_name, r.skill_category, r.skill_role, r.pattern) for r in rows]
 

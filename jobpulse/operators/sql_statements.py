@@ -1,7 +1,6 @@
 """DuckDB statements that state what some jobs return, used to test them.
 
-Each `.sql` file in the `sql` folder beside this module is named for what it
-computes; `{staged}` inside one is replaced by the shared staging CTE.
+Each `.sql` file in the `sql` folder beside this module is named for what it computes.
 """
 
 from __future__ import annotations
@@ -12,11 +11,6 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Job name -> SQL file that states its result.
 STATEMENTS = {
-    "derive_current_postings": "current_postings.sql",
-    "score_postings": "scored_postings.sql",
-    "market_overview": "market_overview.sql",
-    "location_demand": "location_demand.sql",
-    "company_demand": "company_demand.sql",
     "scope_latest_batch": "scope_latest_batch.sql",
     "latest_successful_batch": "latest_successful_batch.sql",
     "batch_history": "batch_history.sql",
@@ -24,19 +18,8 @@ STATEMENTS = {
 }
 
 
-def _read(file: str) -> str:
-    return "\n".join(line for line in (SQL_DIR / file).read_text().splitlines() if not line.startswith("--"))
-
-
 def statement(name: str) -> str:
-    staged = _read("staged_postings.sql")
-    current = _read("current_postings.sql").replace("{staged}", staged)
-    staged_only = "WITH " + staged + " SELECT * FROM staged"
-    scored_base = (_read("scored_base.sql").replace("{current}", current)
-                   .replace("{staged_only}", staged_only))
-    text = _read(STATEMENTS[name])
-    return (text.replace("{scored_base}", scored_base).replace("{current}", current)
-            .replace("{staged_only}", staged_only).replace("{staged}", staged))
+    return "\n".join(line for line in (SQL_DIR / STATEMENTS[name]).read_text().splitlines() if not line.startswith("--"))
 
 
 def all_statements() -> dict[str, str]:

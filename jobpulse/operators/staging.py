@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions import rules as R
-from jobpulse.functions.jsonfn import parse, text_at
+from jobpulse.functions.jsonfn import opens_object, parse, text_at
 from jobpulse.functions.text import clean, contains_any
 from jobpulse.functions.timefn import guarded_timestamp
 
@@ -51,7 +51,7 @@ def object_payload(raw_json: Column) -> Column:
     every payload twice.
     """
     parsed = F.array(F.struct(parse(raw_json).alias("v")))
-    return F.inline(F.when(F.ltrim(raw_json).startswith("{"), F.filter(parsed, lambda x: x["v"].isNotNull())))
+    return F.inline(F.when(opens_object(raw_json), F.filter(parsed, lambda x: x["v"].isNotNull())))
 
 
 def _lower0(c: Column) -> Column:

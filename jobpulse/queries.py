@@ -15,13 +15,13 @@ from jobpulse.operators.lifecycle import CURRENT_COLUMNS
 from jobpulse.plans.layers import Layers
 
 
-def _layers(spark: SparkSession, base: str) -> Layers:
-    return Layers.load(spark, base)
+def _layers(spark: SparkSession, base: str, as_of=None) -> Layers:
+    return Layers.load(spark, base, as_of=as_of)
 
 
-def _shared(spark: SparkSession, base: str, layers: frozenset[str] = frozenset({"scored"})) -> Layers:
+def _shared(spark: SparkSession, base: str, layers: frozenset[str] = frozenset({"scored"}), as_of=None) -> Layers:
     """Layers with the named ones stored once, for jobs that read them from several branches."""
-    return Layers.load(spark, base, shared=layers)
+    return Layers.load(spark, base, as_of=as_of, shared=layers)
 
 
 # ------------------------------------------------------------------ staging
@@ -105,14 +105,14 @@ def skill_matches(spark: SparkSession, base: str) -> DataFrame:
     return skills.skill_matches(L.scored, L.raw.skill_dictionary)
 
 
-def relevance_components(spark: SparkSession, base: str) -> DataFrame:
-    return _layers(spark, base).scored.select(
+def relevance_components(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return _layers(spark, base, as_of).scored.select(
         "source_job_key", "skill_match_score", "title_domain_score", "seniority_fit_score",
         "work_context_score", "recency_score", "data_quality_score")
 
 
-def relevance_score(spark: SparkSession, base: str) -> DataFrame:
-    return _layers(spark, base).scored.select("source_job_key", "hard_penalty_score", "relevance_score",
+def relevance_score(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return _layers(spark, base, as_of).scored.select("source_job_key", "hard_penalty_score", "relevance_score",
                                               "relevance_bucket")
 
 
@@ -234,8 +234,8 @@ def _weekly(L: Layers) -> DataFrame:
     return marts.weekly_summary(marts.market_overview(L.scored), _top_lists(L), L.as_of)
 
 
-def weekly_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _weekly(_shared(spark, base))
+def weekly_summary(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return _weekly(_shared(spark, base, as_of=as_of))
 
 
 def latest_weekly_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -359,8 +359,8 @@ def _feed_health(L: Layers) -> DataFrame:
     return health.feed_health(_freshness(L), health.batch_history(b), health.last_failure_per_feed(b), L.as_of)
 
 
-def feed_health(spark: SparkSession, base: str) -> DataFrame:
-    return _feed_health(_layers(spark, base))
+def feed_health(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return _feed_health(_layers(spark, base, as_of))
 
 
 def freshness_by_source(spark: SparkSession, base: str) -> DataFrame:
@@ -523,5 +523,5 @@ def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_
     return run(spark, RawTables.load(spark, base), out, as_of)
 
 
-def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
-    return history.posting_lifetimes(_layers(spark, base).current)
+def posting_lifetimes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    return history.posting_lifetimes(_layers(spark, base, as_of).current, as_of)

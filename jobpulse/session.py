@@ -31,12 +31,14 @@ def get_session(master: str | None = None, app: str = "jobpulse", conf: dict | N
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (`spark.checkpoint.dir`).
 
-    When the session names none (local runs and tests), a fresh folder is made
-    and registered, so lineage cuts always go to the configured place.
+    When a local session names none, a fresh folder is made and registered. On a
+    cluster that is an error: executors would write where no other sees it.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     d = tempfile.mkdtemp(prefix="jobpulse-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

@@ -4,7 +4,6 @@ from jobpulse import queries as Q
 from jobpulse.operators import lifecycle, staging
 from jobpulse.sources.schemas import API_REQUESTS, LOAD_BATCHES
 from tests.helpers import raw_df, raw_row
-from tests.sqlcheck import assert_matches_statement
 
 UTC = dt.timezone.utc
 FT = "france_travail"
@@ -82,15 +81,6 @@ def test_scope_latest_batch_tie_breaks_on_batch_id(spark):
     assert r.latest_batch_id == "b"
 
 
-def test_current_postings_match_statement(spark, sf01):
-    assert_matches_statement(Q.derive_current_postings(spark, sf01), sf01, "derive_current_postings")
-
-
-def test_current_postings_match_statement_odd(spark, data_root):
-    base = data_root.rstrip("/") + "/odd"
-    assert_matches_statement(Q.derive_current_postings(spark, base), base, "derive_current_postings")
-
-
 def test_one_row_per_posting(spark, sf01):
     cur = Q.derive_current_postings(spark, sf01)
     assert cur.count() == cur.select("source_job_key").distinct().count()

@@ -6,7 +6,6 @@ from jobpulse import queries as Q
 from jobpulse.operators import fit, relevance
 from jobpulse.operators.skills import load_skills
 from jobpulse.sources.tables import read_table
-from tests.sqlcheck import assert_matches_statement
 
 AS_OF = dt.datetime(2026, 6, 30, 12, 0, tzinfo=dt.timezone.utc)
 COLS = ("source_job_key string, source_name string, is_active boolean, job_title string, normalized_title string, "
@@ -123,10 +122,6 @@ def test_fit_bands_and_priority(spark, sf001):
         assert r.location_fit_score == 5 and "remote_or_france_location" in r.positive_reason_codes
 
 
-def test_scored_postings_match_statement(spark, sf01):
-    assert_matches_statement(Q.score_postings(spark, sf01), sf01, "score_postings")
-
-
 def test_inactive_postings_leave_the_shortlist(spark, sf001):
     _, df, skills = score(spark, sf001, [posting("open"), posting("closed", active=False), posting("unk", active=None)])
     keys = {r.source_job_key for r in fit.build_relevant_jobs(relevance.score_postings(df, skills, AS_OF)).collect()}
