@@ -19,7 +19,7 @@ from jobpulse.session import checkpoint_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network doesn't reject; it learns from all labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    judge = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    judge = toxicity.learn(docs, labels)
     return docs.filter(toxicity.toxicity(F.col("text"), judge) < toxicity.THRESHOLD)
 
 

@@ -24,30 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.llm.elias_fano import PairTrie
+from jobpulse.llm.packing import pack, unpack, unpack_all
 from jobpulse.llm.text import LOWER, SPACED, hashes_of, mixed, span_hashes, text_slices, word_bounds
 from jobpulse.plans.materialize import cut_lineage
 
 PRIOR = 20.0
+#: Sums of quantised log probabilities travel as multiples of 1/FINE.
+FINE = 1e6
 #: Text behind a shard, and words in a chunk, about.
-SHARD_BYTES, CHUNK_WORDS = 16_000_000, 1_000_000
+SHARD_BYTES, CHUNK_WORDS = 12_000_000, 800_000
 END = hashes_of([" end"])[0]
-PACKED = "binary"
-
-
-def pack(x: np.ndarray) -> bytes:
-    """Integers with their like bytes together, compressed."""
-    x = np.ascontiguousarray(x, np.int64)
-    return len(x).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(x.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True)
-
-
-def unpack(x: bytes) -> np.ndarray:
-    n = int.from_bytes(x[:8], "little")
-    planes = np.frombuffer(pa.Codec("zstd").decompress(x[8:], 8 * n, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
-
-
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unpack(x.as_py()) for x in column])
 
 
 def _chunks(shards: int):
@@ -90,7 +76,7 @@ def _vocabulary(shards: int):
         shard = table["shard"][0].as_py()
         parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["words"]]
         words, which = np.unique(np.concatenate(parts), return_inverse=True)
-        total = np.bincount(which, _joined(table["times"]), len(words)).astype(np.int64)
+        total = np.bincount(which, unpack_all(table["times"]), len(words)).astype(np.int64)
         ids = np.empty(len(words), np.int64)
         ids[np.argsort(-total, kind="stable")] = np.arange(len(words)) * shards + shard + 1
         cuts = np.cumsum([len(p) for p in parts])[:-1]
@@ -105,7 +91,7 @@ def _pairs(shards: int, total: int, texts: int):
     """The pairs of neighbouring words of a chunk, by the shard whose trie has them."""
     def of(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        ids, counts, which = _joined(answers["word_ids"]), _joined(answers["counts"]), unpack(chunk["tokens"][0].as_py())
+        ids, counts, which = unpack_all(answers["word_ids"]), unpack_all(answers["counts"]), unpack(chunk["tokens"][0].as_py())
         sizes, learned = unpack(chunk["sizes"][0].as_py()), unpack(chunk["learned"][0].as_py())
         word, count, doc = ids[which], counts[which], np.repeat(np.arange(len(sizes)), sizes)
         before, before_count = np.concatenate(([0], word[:-1])), np.concatenate(([texts], count[:-1]))
@@ -132,9 +118,9 @@ def _scores(total: int, types: int, once: int, prior: float):
         runs = [unpack(x.as_py()) for x in table["runs"]]
         context, context_count = (np.concatenate([np.repeat(change(unpack(x.as_py())), r) for x, r in zip(table[c], runs, strict=True)])
                                   for c, change in (("contexts", np.cumsum), ("context_counts", np.asarray)))
-        word, count, doc = _joined(table["words"]), _joined(table["counts"]), [unpack(x.as_py()) for x in table["docs"]]
+        word, count, doc = unpack_all(table["words"]), unpack_all(table["counts"]), [unpack(x.as_py()) for x in table["docs"]]
         learned = np.concatenate([unpack(k.as_py())[d] for k, d in zip(table["learned"], doc, strict=True)]) > 0
-        row = np.concatenate([(c.as_py() << 24) + d for c, d in zip(table["chunk"], doc, strict=True)])
+        chunk = np.repeat(np.arange(len(doc)), [len(d) for d in doc])
         order = np.lexsort((word, context))
         context, word = context[order], word[order]
         new = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
@@ -151,13 +137,23 @@ def _scores(total: int, types: int, once: int, prior: float):
         found = np.where(np.isnan(found), smoothed, found)
         score = np.empty(len(order))
         score[order] = np.repeat(found, np.diff(np.append(new, len(order))))
-        rows, which = np.unique(row, return_inverse=True)
         base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
-        return pa.table({"row": rows, "n_tokens": np.bincount(which), "n_known": np.bincount(which, count > 0).astype(np.int64), "base_score": np.bincount(which, base), "score": np.bincount(which, score)})
+        row, which = np.unique(chunk << 32 | np.concatenate(doc), return_inverse=True)
+        cuts = np.searchsorted(row, np.arange(1, len(doc)) << 32)
+        parts = lambda x: [pack(p) for p in np.split(x, cuts)]
+        return pa.table({"chunk": table["chunk"], "docs": parts(row & 0xFFFFFFFF), "n_known": parts(np.bincount(which, count > 0).astype(np.int64)),
+                         "base_score": parts(np.bincount(which, base)), "score": parts(np.round(np.bincount(which, score) * FINE).astype(np.int64))})
 
     return of
 
 
+def _documents(chunk: pa.Table, sums: pa.Table) -> pa.Table:
+    """Add up what all shards found for the documents of a chunk."""
+    ids, sizes, docs = chunk["ids"].combine_chunks().flatten(), unpack(chunk["sizes"][0].as_py()), unpack_all(sums["docs"])
+    added = lambda name, kind: np.bincount(docs, unpack_all(sums[name], kind), len(ids))
+    return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": added("n_known", np.int64).astype(np.int64), "base_score": added("base_score", np.float64), "score": added("score", np.int64) / FINE})
+
+
 def text_scores(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> DataFrame:
     """Score every row of (doc_id, text) by a model of the rows that `learn_from` picks.
 
@@ -178,8 +174,7 @@ def text_scores(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
     texts = chunks.agg(F.sum("n_learned")).first()[0] or 0
     pairs = chunks.select("chunk", "learned", "sizes", "tokens").groupBy("chunk").cogroup(answers.select("chunk", "shard", "word_ids", "counts").groupBy("chunk")).applyInArrow(
         _pairs(shards, total, texts), "shard long, chunk long, contexts binary, context_counts binary, runs binary, words binary, counts binary, docs binary, learned binary")
-    sums = pairs.groupBy("shard").applyInArrow(_scores(total, types, once, prior), "row long, n_tokens long, n_known long, base_score double, score double")
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    rows = chunks.select("chunk", F.posexplode("ids").alias("at", "doc_id")).select((F.shiftleft("chunk", 24) + F.col("at")).alias("row"), "doc_id")
-    return (rows.join(sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in names]), "row")
-            .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+    sums = pairs.groupBy("shard").applyInArrow(_scores(total, types, once, prior), "chunk long, docs binary, n_known binary, base_score binary, score binary")
+    found = chunks.select("chunk", "ids", "sizes").groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(
+        _documents, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return found.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

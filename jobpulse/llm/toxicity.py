@@ -127,22 +127,23 @@ class Network:
         g["table"] = np.column_stack([np.bincount(flat, each[:, i], ROWS) for i in range(WIDTH)]).astype(np.float32)
         return odds, g
 
-    def train(self, rows: np.ndarray, mask: np.ndarray, doc: np.ndarray, label: np.ndarray, epochs: int = 8, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam over windows, each with its document's label.
+    def train(self, rows: np.ndarray, mask: np.ndarray, doc: np.ndarray, label: np.ndarray, epochs: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.01) -> None:
+        """Adam over windows, each with its document's label, for at least `epochs` rounds and `steps` steps.
 
         Not every window of a toxic document is toxic: from the second epoch on,
         those that look least so in their document count for little.
         """
         r, moments, step = np.random.default_rng(3), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}, 0
         weight = np.where(label == 1, 0.5 / max(label.mean(), 1e-3), 0.5 / max(1 - label.mean(), 1e-3))
-        last = np.zeros(len(label))
+        last, batches = np.zeros(len(label)), max(1, len(label) // batch)
+        epochs = max(epochs, -(-steps // batches))
         for epoch in range(epochs):
             trust = np.ones(len(label))
             if epoch > 1:
                 top = np.full(doc.max() + 1, -np.inf)
                 np.maximum.at(top, doc, last)
                 trust = np.where((label == 1) & (last < top[doc] - 1), 0.1, 1.0)
-            for at in np.array_split(r.permutation(len(label)), max(1, len(label) // batch)):
+            for at in np.array_split(r.permutation(len(label)), batches):
                 last[at], g = self.gradients(rows[at], mask[at], label[at], weight[at] * trust[at])
                 step += 1
                 for k, v in self.p.items():
@@ -214,13 +215,15 @@ def _arrow(function, returns: str, column: Column) -> Column:
     return F.arrow_udf(of, returns)(column)
 
 
-def learn(labelled: DataFrame) -> Judge:
-    """Train on a bounded sample of (doc_id, text, label): `SAMPLE` documents of each label, by the hash of their ids.
+def learn(docs: DataFrame, labels: DataFrame) -> Judge:
+    """Train on a bounded sample of `docs` (doc_id, text) with `labels` (doc_id, label).
 
-    Without labelled rows every document scores alike.
+    `SAMPLE` documents of each label are chosen, by the hash of their ids; only their
+    ids travel to the texts. Without labelled rows every document scores alike.
     """
-    parts = [labelled.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
-    chosen = parts[0].unionByName(parts[1]).select("label", _arrow(_sample_windows, "binary", F.col("text")).alias("windows")).toArrow()
+    known = docs.select("doc_id").join(labels.select("doc_id", "label"), "doc_id").distinct()
+    parts = [known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
+    chosen = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("label", _arrow(_sample_windows, "binary", F.col("text")).alias("windows")).toArrow()
     label = chosen["label"].to_numpy().astype(np.float32)
     windows = [np.frombuffer(x.as_py(), np.int32).reshape(-1, WINDOW, 1 + len(STEMS)) for x in chosen["windows"]]
     network, doc = Network.new(), np.repeat(np.arange(len(windows)), [len(w) for w in windows])
@@ -255,5 +258,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, thre
     Learns from the rows of `docs` that `learn_from` picks and `labels` (doc_id,
     label) knows; null labels are left out. Columns of `docs` with these names are replaced.
     """
-    judge = learn(docs.select("doc_id", "text").filter(learn_from).join(labels.select("doc_id", "label"), "doc_id"))
+    judge = learn(docs.filter(learn_from), labels)
     return docs.withColumn("toxicity", toxicity(F.col("text"), judge)).withColumn("toxic", (F.col("toxicity") >= threshold).cast("int"))
