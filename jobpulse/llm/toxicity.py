@@ -23,6 +23,10 @@ STEMS = (3, 4, 5, 6, 7, 8)
 ROWS, WIDTH, UNITS = 1 << 15, 12, 8
 #: The learning sample: so many documents of each label at most, and so many windows of each.
 SAMPLE, SAMPLE_WINDOWS = {1: 1500, 0: 3000}, 4
+#: One in so many of them is kept from the network, to set the scale of its scores.
+HELD = 4
+#: Vectors that fewer of its documents use stay zero, as do those of words that it has never met.
+COMMON = 3
 THRESHOLD = 0.3
 #: Windows that are scored at a time, which bounds memory for texts of any length.
 BATCH = 1024
@@ -127,13 +131,14 @@ class Network:
         g["table"] = np.column_stack([np.bincount(flat, each[:, i], ROWS) for i in range(WIDTH)]).astype(np.float32)
         return odds, g
 
-    def train(self, rows: np.ndarray, mask: np.ndarray, doc: np.ndarray, label: np.ndarray, epochs: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.01) -> None:
+    def train(self, rows: np.ndarray, mask: np.ndarray, doc: np.ndarray, label: np.ndarray, common: np.ndarray, epochs: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.01) -> None:
         """Adam over windows, each with its document's label, for at least `epochs` rounds and `steps` steps.
 
         Not every window of a toxic document is toxic: from the second epoch on,
         those that look least so in their document count for little.
         """
         r, moments, step = np.random.default_rng(3), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}, 0
+        self.p["table"][~common] = 0
         weight = np.where(label == 1, 0.5 / max(label.mean(), 1e-3), 0.5 / max(1 - label.mean(), 1e-3))
         last, batches = np.zeros(len(label)), max(1, len(label) // batch)
         epochs = max(epochs, -(-steps // batches))
@@ -145,6 +150,7 @@ class Network:
                 trust = np.where((label == 1) & (last < top[doc] - 1), 0.1, 1.0)
             for at in np.array_split(r.permutation(len(label)), batches):
                 last[at], g = self.gradients(rows[at], mask[at], label[at], weight[at] * trust[at])
+                g["table"][~common] = 0
                 step += 1
                 for k, v in self.p.items():
                     first, second = moments[k]
@@ -180,6 +186,10 @@ class Network:
             found.append(np.column_stack((top, np.bincount(text, odds) / np.bincount(text))))
         return np.concatenate(found)
 
+    def packed_odds(self, column: pa.Array) -> pa.Array:
+        """The two odds of each text as the bytes of its row."""
+        return pa.array([row.tobytes() for row in self.text_odds(column)], pa.binary())
+
 
 def _sample_windows(column: pa.Array) -> pa.Array:
     """Vector rows of some windows of each text, evenly spread over it, -1 where a window has no word."""
@@ -215,15 +225,40 @@ def _arrow(function, returns: str, column: Column) -> Column:
     return F.arrow_udf(of, returns)(column)
 
 
+def _fit(odds: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights of a logistic fit of labels to the odds of whole texts; the highest odds as they are if one label is missing."""
+    if len(np.unique(label)) < 2:
+        return np.array([1.0, 0.0, 0.0])
+    middle, spread = odds.mean(0), odds.std(0) + 1e-6
+    x = np.column_stack(((odds - middle) / spread, np.ones(len(odds))))
+    pull = np.array([0.1, 0.1, 0.0])
+    loss = lambda w: weight @ np.logaddexp(0, np.where(label == 1, -1, 1) * (x @ w)) + pull @ w ** 2 / 2
+    w = np.zeros(3)
+    for _ in range(50):  # Newton's steps, halved until they help
+        q = _sigmoid(np.clip(x @ w, -30, 30))
+        step = np.linalg.solve((x.T * (weight * q * (1 - q))) @ x + np.diag(pull + 1e-6), x.T @ (weight * (q - label)) + pull * w)
+        while np.abs(step).max() > 1e-6 and loss(w - step) > loss(w):
+            step = step / 2
+        w = w - step
+    scale = w[:2] / spread
+    return np.append(scale, w[2] - scale @ middle)
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> Judge:
     """Train on a bounded sample of `docs` (doc_id, text) with `labels` (doc_id, label).
 
     `SAMPLE` documents of each label are chosen, by the hash of their ids; only their
-    ids travel to the texts. Without labelled rows every document scores alike.
+    ids travel to the texts. The network doesn't learn from one in `HELD` of them: their
+    whole texts, weighed so that labels are as frequent as among all labelled
+    documents, show which odds speak for a toxic document. Without labelled rows every
+    document scores alike.
     """
     known = docs.select("doc_id").join(labels.select("doc_id", "label"), "doc_id").distinct()
+    frequency = {r["label"]: r["count"] for r in known.filter(F.col("label").isin(*SAMPLE)).groupBy("label").count().collect()}
     parts = [known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("label", _arrow(_sample_windows, "binary", F.col("text")).alias("windows")).toArrow()
+    ids = parts[0].unionByName(parts[1]).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(HELD)) == 0)
+    sampled = lambda held: docs.select("doc_id", "text").join(F.broadcast(ids.filter(F.col("held") == held)), "doc_id")
+    chosen = sampled(False).select("label", _arrow(_sample_windows, "binary", F.col("text")).alias("windows")).toArrow()
     label = chosen["label"].to_numpy().astype(np.float32)
     windows = [np.frombuffer(x.as_py(), np.int32).reshape(-1, WINDOW, 1 + len(STEMS)) for x in chosen["windows"]]
     network, doc = Network.new(), np.repeat(np.arange(len(windows)), [len(w) for w in windows])
@@ -231,20 +266,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> Judge:
         return Judge(network, np.zeros(3))
     rows = np.concatenate(windows)
     mask = rows[..., 0] >= 0
-    network.train(np.maximum(rows, 0), mask, doc, label[doc])
-    judge = Judge(network, np.array([1.0, 0.0, 0.0]))
-    odds = np.concatenate([network.gradients(np.maximum(rows[a:a + BATCH], 0), mask[a:a + BATCH], label[doc[a:a + BATCH]], np.ones(len(doc[a:a + BATCH])))[0] for a in range(0, len(doc), BATCH)])
-    seen = np.unique(doc)
-    top = np.full(len(windows), -np.inf)
-    np.maximum.at(top, doc, odds)
-    x = np.column_stack((top[seen], (np.bincount(doc, odds, len(windows)) / np.maximum(np.bincount(doc, minlength=len(windows)), 1))[seen], np.ones(len(seen))))
-    w, y = np.array([1.0, 0.0, 0.0]), label[seen]
-    for _ in range(30):  # Newton's steps of a logistic fit, held near where it starts
-        q = _sigmoid(np.clip(x @ w, -30, 30))
-        pull = np.diag([0.5, 0.5, 0.01])
-        w = w - np.linalg.solve((x.T * (q * (1 - q))) @ x + pull, x.T @ (q - y) + pull @ (w - [1.0, 0.0, 0.0]))
-    judge.weights = w
-    return judge
+    parts, used = np.where(mask[..., None], rows, ROWS), np.zeros(ROWS + 1, np.int64)
+    for d in np.split(parts, np.flatnonzero(np.diff(doc)) + 1):
+        used[np.unique(d)] += 1
+    network.train(np.maximum(rows, 0), mask, doc, label[doc], used[:ROWS] >= COMMON)
+    unseen = sampled(True).select("label", _arrow(network.packed_odds, "binary", F.col("text")).alias("odds")).toArrow()
+    label = unseen["label"].to_numpy().astype(float)
+    odds = np.array([np.frombuffer(x.as_py()) for x in unseen["odds"]]).reshape(-1, 2)
+    share = np.where(label == 1, frequency.get(1, 0), frequency.get(0, 0)) / sum(frequency.values())
+    weight = share * len(label) / np.where(label == 1, (label == 1).sum(), (label == 0).sum())
+    return Judge(network, _fit(odds, label, weight))
 
 
 def toxicity(text: Column, judge: Judge) -> Column:
