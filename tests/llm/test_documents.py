@@ -162,3 +162,15 @@ def test_classifiers_on_held_out_documents(spark):
     poor = spark.createDataFrame([(i, t if x else t.replace(" ", "%% ## ")) for i, t, x in rows] + [(-1, None)], "doc_id long, text string")
     got = found(quality.quality_scores(poor, labels, F.col("doc_id") % 4 < 2))
     assert np.mean([got[i].predicted == x for i, _, x in rows if i % 4 > 1]) > 0.95 and 0 <= got[-1].score <= 1
+
+
+def test_long_clean_documents_are_not_toxic(spark):
+    # Made-up words, most of them rare, so that held-out texts are full of words never seen; two of them are rude.
+    r = np.random.default_rng(4)
+    word = lambda: "".join(r.choice(["ka", "lo", "mi", "ner", "ost", "pu", "ran", "sil"], r.integers(1, 5)))
+    text = lambda rude: " ".join(r.choice(["zorgling", "blarfed"]) if rude and r.random() < 0.05 else word() for _ in range(r.integers(40, 600)))
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1600)]
+    docs, labels = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string"), spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, label int")
+    got = found(toxicity.toxicity_scores(docs, labels, F.col("doc_id") % 40 < 20))
+    held = [(x, got[i].toxic) for i, _, x in rows if i % 40 >= 20]
+    assert np.mean([toxic for x, toxic in held if not x]) < 0.03 and np.mean([toxic for x, toxic in held if x]) > 0.9
