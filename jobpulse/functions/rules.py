@@ -114,6 +114,7 @@ GROWTH_SKILL_CATEGORY = {
 }
 
 # Relevance and learning thresholds of the marts.
+SKILL_MATCH_POINTS, SKILL_MATCH_CAP = 8, 45
 RELEVANT_MIN = 60
 HIGH_MATCH_MIN = 80
 LEARN_NEXT_MIN = 5

@@ -144,9 +144,8 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def build_request_manifest(configs: DataFrame) -> DataFrame:
-    """One request per enabled configuration and page, with scope key and paging validity."""
-    c = configs.where(F.col("is_enabled"))
+def _config_scope_key() -> Column:
+    """Scope key of a search configuration's values; only one feed searches by contract and remote work."""
     ft = F.col("source_name") == R.FT
 
     def entry(name: str, col: str) -> Column:
@@ -155,13 +154,36 @@ def build_request_manifest(configs: DataFrame) -> DataFrame:
     entries = F.when(ft, F.array_compact(F.array(entry("motsCles", "keywords"), entry("commune", "location"),
                                                  entry("typeContrat", "contract_type"), entry("teletravail", "remote")))) \
         .otherwise(F.array_compact(F.array(entry("what", "keywords"), entry("where", "location"))))
-    params = F.map_from_entries(entries)
-    kw = F.when(_present(F.col("keywords")), F.col("keywords"))
-    loc = F.when(_present(F.col("location")), F.col("location"))
-    key = F.when(F.size(entries) == 0, scope_key(F.col("source_name"), F.create_map().cast("map<string,variant>"), kw, loc)) \
-        .otherwise(scope_key(F.col("source_name"), params, kw, loc))
+    kw, loc = (F.when(_present(F.col(c)), F.col(c)) for c in ("keywords", "location"))
+    return F.when(F.size(entries) == 0, scope_key(F.col("source_name"), F.create_map().cast("map<string,variant>"), kw, loc)) \
+        .otherwise(scope_key(F.col("source_name"), F.map_from_entries(entries), kw, loc))
+
+
+def expand_search_grid(configs: DataFrame) -> DataFrame:
+    """Every combination of the values that an ingestion job's enabled configurations use.
+
+    Null and empty values both mean no restriction. `is_configured` tells whether
+    the job searches the combination already. A job's values are configuration, so
+    the size of its grid is what people have set up.
+    """
+    job, values = ["source_name", "pipeline_name"], ["keywords", "location", "contract_type", "remote"]
+    used = [F.when(_present(F.col(c)) & (F.lit(c in values[:2]) | (F.col("source_name") == R.FT)), F.col(c)).alias(c) for c in values]
+    set_up = configs.where(F.col("is_enabled")).select(*job, *used).distinct()
+    # Sets skip nulls, so each value is wrapped.
+    grid = set_up.groupBy(*job).agg(*(F.collect_set(F.struct(c)).alias(c) for c in values))
+    for c in values:
+        grid = grid.withColumn(c, F.explode(c)).withColumn(c, F.col(f"{c}.{c}"))
+    grid, known = grid.alias("g"), set_up.withColumn("known", F.lit(True)).alias("s")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*job, *values)]
+    return (grid.join(known, same, "left").select("g.*", F.col("known").isNotNull().alias("is_configured"))
+            .select(*job, *values, _config_scope_key().alias("search_scope_key"), "is_configured"))
+
+
+def build_request_manifest(configs: DataFrame) -> DataFrame:
+    """One request per enabled configuration and page, with scope key and paging validity."""
+    c, ft = configs.where(F.col("is_enabled")), F.col("source_name") == R.FT
     pages = F.when(F.col("max_pages") >= 1, F.sequence(F.lit(1), F.col("max_pages"))).otherwise(F.array())
-    m = c.select("config_id", "source_name", "pipeline_name", "page_size", key.alias("search_scope_key"),
+    m = c.select("config_id", "source_name", "pipeline_name", "page_size", _config_scope_key().alias("search_scope_key"),
                  F.explode(pages).alias("page_number"))
     size, page = F.col("page_size"), F.col("page_number")
     start = (page - 1) * size
@@ -172,7 +194,7 @@ def build_request_manifest(configs: DataFrame) -> DataFrame:
                  "pipeline_name", "search_scope_key",
                  F.when(ft, F.concat(start.cast("string"), F.lit("-"), end.cast("string"))).alias("range_param"),
                  "page_size", F.coalesce(F.when(ft, ft_valid).otherwise(az_valid), F.lit(False)).alias("_ok"))
-    job_ok = F.min(F.col("_ok").cast("int")).over(Window.partitionBy("pipeline_name")) == 1
+    job_ok = F.min(F.col("_ok").cast("int")).over(Window.partitionBy("source_name", "pipeline_name")) == 1
     return m.withColumn("is_valid", job_ok).drop("_ok")
 
 

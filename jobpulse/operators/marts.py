@@ -55,7 +55,7 @@ def skill_demand(scored: DataFrame, dictionary: DataFrame) -> DataFrame:
     total = op.agg(F.count(F.lit(1)).alias("total_job_count"))
     per_skill = (op.select("source_job_key", "last_seen_at", F.explode("detected_skills").alias("skill_name"))
                  .groupBy("skill_name")
-                 .agg(F.count_distinct("source_job_key").alias("matching_job_count"),
+                 .agg(F.count("source_job_key").alias("matching_job_count"),
                       F.max("last_seen_at").alias("last_seen_at")))
     d = dictionary.select("skill_name", "skill_category")
     return (F.broadcast(d).join(per_skill, "skill_name", "left").crossJoin(F.broadcast(total))
@@ -107,7 +107,7 @@ def missing_skills(jobs: DataFrame) -> DataFrame:
     g = (rel.select("source_job_key", "relevance_score", "last_seen_at",
                     F.explode("missing_growth_skills").alias("skill_name"))
          .groupBy("skill_name")
-         .agg(F.count_distinct("source_job_key").alias("job_count"),
+         .agg(F.count("source_job_key").alias("job_count"),
               F.avg("relevance_score").alias("avg_relevance_score"),
               F.max("last_seen_at").alias("last_seen_at")))
     n = F.col("job_count")

@@ -35,7 +35,7 @@ def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataF
     today = F.to_date(now)
     df = df.select(
         "*",
-        F.least(F.lit(45), F.col("matched_candidate_skills_count") * 8).alias("skill_match_score"),
+        F.least(F.lit(R.SKILL_MATCH_CAP), F.col("matched_candidate_skills_count") * R.SKILL_MATCH_POINTS).alias("skill_match_score"),
         F.when(contains_any(t, R.TITLE_DOMAIN_25), 25)
          .when(contains_any(t, R.TITLE_DOMAIN_15), 15)
          .when(has_data & contains_any(t, R.TITLE_DOMAIN_8), 8).otherwise(0).alias("title_domain_score"),

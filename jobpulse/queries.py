@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import explore, fit, health, history, ingest, lifecycle, marts, quality, skills, staging
+from jobpulse.operators import explore, fit, health, history, ingest, lifecycle, market, marts, quality, skills, staging
 from jobpulse.operators.lifecycle import CURRENT_COLUMNS
 from jobpulse.plans.layers import Layers
+from jobpulse.plans.materialize import cut_lineage
 
 
 def _layers(spark: SparkSession, base: str, as_of=None) -> Layers:
@@ -274,6 +275,34 @@ def approx_distinct_companies_by_location(spark: SparkSession, base: str) -> Dat
     return explore.approx_distinct_companies_by_location(_layers(spark, base).scored)
 
 
+# ------------------------------------------------------------------ market analysis
+
+def link_vacancies(spark: SparkSession, base: str) -> DataFrame:
+    return market.link_vacancies(_layers(spark, base).current)
+
+
+def list_market_changes(spark: SparkSession, base: str, since=market.CHANGES_SINCE, as_of=None) -> DataFrame:
+    L = _layers(spark, base, as_of)
+    return market.list_market_changes(L.scored, L.sightings, since)
+
+
+def weekly_market_trends(spark: SparkSession, base: str) -> DataFrame:
+    L = _layers(spark, base)
+    return market.weekly_market_trends(L.sightings, L.skills)
+
+
+def salary_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Medians over the table of posting pay, which is stored first."""
+    L = _layers(spark, base)
+    pay = market.yearly_pay(L.raw.ft_raw_postings, L.raw.az_raw_postings)
+    return market.salary_benchmark(cut_lineage(market.posting_pay(L.scored, pay), "posting_pay"))
+
+
+def learning_impact(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    L = _layers(spark, base, as_of)
+    return market.learning_impact(L.scored, L.raw.skill_dictionary)
+
+
 # ------------------------------------------------------------------ dashboard filters
 
 def sort_jobs(spark: SparkSession, base: str, mode: str = "fit") -> DataFrame:
@@ -394,6 +423,10 @@ def build_request_manifest(spark: SparkSession, base: str) -> DataFrame:
     return ingest.build_request_manifest(_layers(spark, base).raw.search_configs)
 
 
+def expand_search_grid(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.expand_search_grid(_layers(spark, base).raw.search_configs)
+
+
 def close_load_batches(spark: SparkSession, base: str) -> DataFrame:
     r = _layers(spark, base).raw
     return ingest.close_load_batches(r.load_batches, r.api_requests, r.ft_raw_postings, r.az_raw_postings)
