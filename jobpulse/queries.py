@@ -556,5 +556,13 @@ def full_refresh(spark: SparkSession, base: str, out_dir: str | None = None, as_
     return run(spark, RawTables.load(spark, base), out, as_of)
 
 
+def run_daily_ingestion(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    import uuid
+
+    from jobpulse.plans.daily import run_daily_ingestion as run
+    from jobpulse.session import checkpoint_root
+    return run(spark, _layers(spark, base).raw, store or f"{checkpoint_root(spark)}/ingested-{uuid.uuid4().hex}")
+
+
 def posting_lifetimes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return history.posting_lifetimes(_layers(spark, base, as_of).current, as_of)
