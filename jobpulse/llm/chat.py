@@ -22,7 +22,13 @@ OPEN, CLOSE = "<s>", "</s>"
 CONTROL = r"(<(?=/?s>|</?SYS>>|\|[a-z_]+\|>)|\[(?=/?INST\]))"
 
 TURNS = "array<struct<role:string,text:string>>"
-_PAIRS = "transform(from_json(record, '{schema}').{field}, m -> struct(m.{role} as role, m.{text} as text))"
+#: Texts have no bound, so JSON strings may be as long as a string can be.
+_LONG = "map('maxStringLen', '2147483647')"
+_PAIRS = "transform(from_json(record, '{schema}', " + _LONG + ").{field}, m -> struct(m.{role} as role, m.{text} as text))"
+#: A JSON string: what an outline keeps of it, which is longer than any declared field name, and the rest.
+_STRING = r'(?s)"((?:\\u[0-9a-fA-F]{4}|\\.|[^"\\]){0,16}+)(?:[^"\\]++|\\.)*+"'
+#: Shorter records, and outlines, are within the bounds of variants, which are 20 million characters a string and 128 MiB in all.
+_VARIANT_BYTES = 16_000_000
 
 
 def _listed(field: str, role: str, text: str) -> tuple[str, str]:
@@ -32,7 +38,7 @@ def _listed(field: str, role: str, text: str) -> tuple[str, str]:
 
 def _said(*turns: tuple[str, str]) -> tuple[str, str]:
     """A layout with one field for each turn, of (role, field)."""
-    made = ", ".join(f"struct('{role}' as role, get_json_object(record, '$.{field}') as text)" for role, field in turns)
+    made = ", ".join(f"struct('{role}' as role, from_json(record, '{field} string', {_LONG}).{field} as text)" for role, field in turns)
     return ",".join(sorted(f for _, f in turns)), f"array({made})"
 
 
@@ -49,8 +55,15 @@ LAYOUTS = dict([
 
 
 def field_paths(record: Column) -> Column:
-    """Names of the nested fields of a JSON object in one string; null for anything else."""
-    shape = F.schema_of_variant(F.try_parse_json(record))
+    """Names of the nested fields of a JSON object in one string; null for anything else.
+
+    Long records are read by their outline, in which strings are cut short. An outline
+    that is too long itself raises an error if it can't be read, as it may be a conversation.
+    """
+    outline = F.when(F.octet_length(record) > _VARIANT_BYTES, F.regexp_replace(record, _STRING, '"$1"')).otherwise(record)
+    parsed = F.try_parse_json(outline)
+    unread = parsed.isNull() & (F.octet_length(outline) > _VARIANT_BYTES)
+    shape = F.when(unread, F.raise_error(F.lit("a record has too many fields to be read")).cast("string")).otherwise(F.schema_of_variant(parsed))
     names = F.regexp_replace(shape, r": (?!ARRAY<OBJECT<|OBJECT<)[A-Z]+(\([0-9,]+\)|<[A-Z]+>)?", "")
     names = F.regexp_replace(F.regexp_replace(names, r": ARRAY<OBJECT<([^<>]*)>>", "[$1]"), r"^OBJECT<(.*)>$", "$1")
     return F.when(shape.startswith("OBJECT<"), F.replace(names, F.lit(", "), F.lit(",")))
@@ -59,13 +72,16 @@ def field_paths(record: Column) -> Column:
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Add `fingerprint` and `turns` to rows with a JSON `record`.
 
+    Where the rows have a column `messages`, of (role, content), the record is only its
+    outline and the turns come from the column.
     Records without a declared layout, and those that are no JSON object, keep
     their row with null turns. A null role or text becomes empty; `human` and `gpt` become
     `user` and `assistant`.
     """
     marked = records.withColumn("fingerprint", F.xxhash64(field_paths(F.col("record"))))
     turns = F.lit(None).cast(TURNS)
-    for paths, made in LAYOUTS.items():
+    own = {"messages[content,role]": "transform(messages, m -> struct(m.role as role, m.content as text))"} if "messages" in records.columns else {}
+    for paths, made in (LAYOUTS | own).items():
         turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(paths)), F.expr(made).cast(TURNS)).otherwise(turns)
     role = lambda r: F.when(r == "human", "user").when(r == "gpt", "assistant").otherwise(F.coalesce(r, F.lit("")))
     return marked.withColumn("turns", F.transform(turns, lambda t: F.struct(
@@ -120,14 +136,15 @@ def loss_text(formatted: Column, spans: Column) -> Column:
 
 
 def records_of_turn_rows(rows: DataFrame) -> DataFrame:
-    """Pack rows of (conv_id, turn, role, text) into one `messages` record for each conversation.
+    """Collect rows of (conv_id, turn, role, text) into `messages` for each conversation, with an outline as its `record`.
 
     Turns stand by number, those with equal numbers by role and text; repeated
-    rows all stay.
+    rows all stay. The texts are not in the record, so they can be of any length.
     """
     message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
     messages = F.transform(F.array_sort(F.collect_list(message)), lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
-    return rows.groupBy("conv_id").agg(messages.alias("messages")).select("conv_id", F.to_json(F.struct("messages")).alias("record"))
+    outline = F.transform(F.slice("messages", 1, 1), lambda m: F.struct(*(F.lit("").alias(name) for name in ("role", "content"))))
+    return rows.groupBy("conv_id").agg(messages.alias("messages")).select("conv_id", "messages", F.to_json(F.struct(outline.alias("messages"))).alias("record"))
 
 
 def formatting_digests(rows: DataFrame) -> DataFrame:

@@ -28,3 +28,15 @@ def test_reading_back_is_exact(spark):
     assert got[1].learned == "".join(t for r, t in turns if r == "assistant")
     assert got[1].formatted.count("</s>") == len(turns) and "[INST]" not in got[1].formatted
     assert [tuple(t) for t in got[2].turns] == [("", "")]
+
+
+def test_very_long_texts_stay(spark):
+    size = 20_000_100
+    long = F.repeat(F.col("id").cast("string"), F.lit(size))
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), long.alias("text"))
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in chat.formatting_digests(rows).collect()] == [(1, 1, size)]
+    listed = F.to_json(F.struct(F.array(F.struct(F.lit("user").alias("role"), long.alias("content"))).alias("messages")))
+    said = F.to_json(F.struct(F.lit("q").alias("prompt"), long.alias("response")))
+    for record, texts in ((listed, [size]), (said, [1, size])):
+        turns = chat.canonical_turns(spark.range(1).select(record.alias("record")))
+        assert turns.select(F.transform("turns", lambda t: F.length(t["text"]))).first()[0] == texts
