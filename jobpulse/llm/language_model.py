@@ -6,11 +6,13 @@ counts cover the whole corpus and are never gathered in one place:
 
 1. Each chunk of documents keeps its words as numbers into a list of its
    different words, and asks the vocabulary's shards for their counts and ids.
-2. Pairs go to the shard of their first word. Words so frequent that they would
-   fill a shard are spread by the second word.
+2. Pairs go to the shard of their first word, each different one of a chunk once,
+   however often it occurs. Words so frequent that they would fill a shard are
+   spread by the second word.
 3. Each shard builds a trie of the pairs that the corpus has, with quantised
    smoothed probabilities in memory-mapped Elias-Fano levels, and looks up its
-   pairs there. Sums for each document are all that leaves it.
+   pairs there. The chunks get a score for each of their pairs and add them up for
+   their documents.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import tempfile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from jobpulse.llm.text import LOWER, SPACED, hashes_of, mixed, span_hashes, text
 from jobpulse.plans.materialize import cut_lineage
 
 PRIOR = 20.0
-#: Sums of quantised log probabilities travel as multiples of 1/FINE.
+#: Log probabilities travel as multiples of 1/FINE.
 FINE = 1e6
 #: Text behind a shard, and words in a chunk, about.
 SHARD_BYTES, CHUNK_WORDS = 12_000_000, 800_000
@@ -87,44 +90,57 @@ def _vocabulary(shards: int):
     return of
 
 
+def _different_pairs(chunk: pa.Table, answers: pa.Table, shards: int, total: int, texts: int) -> tuple[np.ndarray, ...]:
+    """The different pairs of neighbouring words of a chunk, by the shard whose trie has them.
+
+    Returns shard, context, context's count, word and word's count of each pair, and for
+    each token its pair and its own count.
+    """
+    answers = answers.sort_by("shard")
+    ids, counts, which = unpack_all(answers["word_ids"]), unpack_all(answers["counts"]), unpack(chunk["tokens"][0].as_py())
+    sizes = unpack(chunk["sizes"][0].as_py())
+    word, count = ids[which], counts[which]
+    before, before_count = np.concatenate(([0], word[:-1])), np.concatenate(([texts], count[:-1]))
+    first = np.cumsum(sizes) - sizes
+    before[first], before_count[first] = 0, texts  # the start of a text is a context of its own
+    spread = before_count > total // (4 * shards)
+    shard = (mixed((before + np.where(spread, word * 7919, 0)).astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((word, before, shard))
+    new = np.concatenate(([True], (before[order][1:] != before[order][:-1]) | (word[order][1:] != word[order][:-1])))
+    pair, at = np.empty(len(order), np.int64), order[new]
+    pair[order] = np.cumsum(new) - 1
+    return shard[at], before[at], before_count[at], word[at], count[at], pair, count
+
+
 def _pairs(shards: int, total: int, texts: int):
-    """The pairs of neighbouring words of a chunk, by the shard whose trie has them."""
+    """Each different pair of a chunk once, with how often the learning texts of the chunk have it."""
     def of(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        ids, counts, which = unpack_all(answers["word_ids"]), unpack_all(answers["counts"]), unpack(chunk["tokens"][0].as_py())
-        sizes, learned = unpack(chunk["sizes"][0].as_py()), unpack(chunk["learned"][0].as_py())
-        word, count, doc = ids[which], counts[which], np.repeat(np.arange(len(sizes)), sizes)
-        before, before_count = np.concatenate(([0], word[:-1])), np.concatenate(([texts], count[:-1]))
-        first = np.cumsum(sizes) - sizes
-        before[first], before_count[first] = 0, texts  # the start of a text is a context of its own
-        spread = before_count > total // (4 * shards)
-        shard = (mixed((before + np.where(spread, word * 7919, 0)).astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-        order = np.lexsort((word, before, shard))
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+        shard, before, before_count, word, count, pair, _ = _different_pairs(chunk, answers, shards, total, texts)
+        learned = np.repeat(unpack(chunk["learned"][0].as_py()), unpack(chunk["sizes"][0].as_py()))
+        times = np.bincount(pair, learned).astype(np.int64)
+        cuts = np.searchsorted(shard, np.arange(shards + 1))
         rows = []
         for s in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[s]:cuts[s + 1]]
+            at = slice(cuts[s], cuts[s + 1])
             new = np.concatenate(([True], before[at][1:] != before[at][:-1]))
             rows.append({"shard": int(s), "chunk": chunk["chunk"][0].as_py(), "contexts": pack(np.diff(before[at][new], prepend=0)), "context_counts": pack(before_count[at][new]),
-                         "runs": pack(np.diff(np.append(np.flatnonzero(new), len(at)))), "words": pack(word[at]), "counts": pack(count[at]), "docs": pack(doc[at]), "learned": pack(learned)})
+                         "runs": pack(np.diff(np.append(np.flatnonzero(new), len(new)))), "words": pack(word[at]), "counts": pack(count[at]), "times": pack(times[at])})
         return pa.Table.from_pylist(rows)
 
     return of
 
 
-def _scores(total: int, types: int, once: int, prior: float):
-    """Build the trie of a shard and sum up what its pairs add to each document."""
+def _scores(total: int, once: int, prior: float):
+    """Build the trie of a shard and answer every chunk with the scores of its pairs."""
     def of(table: pa.Table) -> pa.Table:
         runs = [unpack(x.as_py()) for x in table["runs"]]
         context, context_count = (np.concatenate([np.repeat(change(unpack(x.as_py())), r) for x, r in zip(table[c], runs, strict=True)])
                                   for c, change in (("contexts", np.cumsum), ("context_counts", np.asarray)))
-        word, count, doc = unpack_all(table["words"]), unpack_all(table["counts"]), [unpack(x.as_py()) for x in table["docs"]]
-        learned = np.concatenate([unpack(k.as_py())[d] for k, d in zip(table["learned"], doc, strict=True)]) > 0
-        chunk = np.repeat(np.arange(len(doc)), [len(d) for d in doc])
+        word, count, times = (unpack_all(table[c]) for c in ("words", "counts", "times"))
         order = np.lexsort((word, context))
         context, word = context[order], word[order]
         new = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
-        times = np.add.reduceat(learned[order].astype(np.int64), new)
+        times = np.add.reduceat(times[order], new)
         context, word, context_count, own_count = context[new], word[new], context_count[order][new], count[order][new]
         # Words seen once say how likely a new one is.
         alone = np.where(own_count > 0, own_count, max(once, 1)) / (total + max(once, 1))
@@ -135,23 +151,26 @@ def _scores(total: int, types: int, once: int, prior: float):
             found = trie.log_probabilities(context, word)
             del trie
         found = np.where(np.isnan(found), smoothed, found)
-        score = np.empty(len(order))
-        score[order] = np.repeat(found, np.diff(np.append(new, len(order))))
-        base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
-        row, which = np.unique(chunk << 32 | np.concatenate(doc), return_inverse=True)
-        cuts = np.searchsorted(row, np.arange(1, len(doc)) << 32)
-        parts = lambda x: [pack(p) for p in np.split(x, cuts)]
-        return pa.table({"chunk": table["chunk"], "docs": parts(row & 0xFFFFFFFF), "n_known": parts(np.bincount(which, count > 0).astype(np.int64)),
-                         "base_score": parts(np.bincount(which, base)), "score": parts(np.round(np.bincount(which, score) * FINE).astype(np.int64))})
+        score = np.empty(len(order), np.int64)
+        score[order] = np.repeat(np.round(found * FINE).astype(np.int64), np.diff(np.append(new, len(order))))
+        cuts = np.cumsum([r.sum() for r in runs])[:-1]
+        return pa.table({"chunk": table["chunk"], "shard": table["shard"], "scores": [pack(s) for s in np.split(score, cuts)]})
 
     return of
 
 
-def _documents(chunk: pa.Table, sums: pa.Table) -> pa.Table:
-    """Add up what all shards found for the documents of a chunk."""
-    ids, sizes, docs = chunk["ids"].combine_chunks().flatten(), unpack(chunk["sizes"][0].as_py()), unpack_all(sums["docs"])
-    added = lambda name, kind: np.bincount(docs, unpack_all(sums[name], kind), len(ids))
-    return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": added("n_known", np.int64).astype(np.int64), "base_score": added("base_score", np.float64), "score": added("score", np.int64) / FINE})
+def _documents(shards: int, total: int, types: int, texts: int):
+    """Add up the scores of all tokens for the documents of a chunk."""
+    def of(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        scored = answers["scores"].is_valid()
+        *_, pair, count = _different_pairs(chunk, answers.filter(pc.invert(scored)), shards, total, texts)
+        score = unpack_all(answers.filter(scored).sort_by("shard")["scores"])[pair]
+        ids, sizes = chunk["ids"].combine_chunks().flatten(), unpack(chunk["sizes"][0].as_py())
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
+        return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": np.bincount(doc, count > 0).astype(np.int64), "base_score": np.bincount(doc, base), "score": np.bincount(doc, score) / FINE})
+
+    return of
 
 
 def text_scores(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> DataFrame:
@@ -172,9 +191,11 @@ def text_scores(docs: DataFrame, learn_from: Column, prior: float = PRIOR) -> Da
         _vocabulary(shards), "chunk long, shard long, word_ids binary, counts binary, types long, once long, total long"), "vocabulary")
     types, once, total = (x or 0 for x in answers.agg(F.sum("types"), F.sum("once"), F.sum("total")).first())
     texts = chunks.agg(F.sum("n_learned")).first()[0] or 0
-    pairs = chunks.select("chunk", "learned", "sizes", "tokens").groupBy("chunk").cogroup(answers.select("chunk", "shard", "word_ids", "counts").groupBy("chunk")).applyInArrow(
-        _pairs(shards, total, texts), "shard long, chunk long, contexts binary, context_counts binary, runs binary, words binary, counts binary, docs binary, learned binary")
-    sums = pairs.groupBy("shard").applyInArrow(_scores(total, types, once, prior), "chunk long, docs binary, n_known binary, base_score binary, score binary")
-    found = chunks.select("chunk", "ids", "sizes").groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInArrow(
-        _documents, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    parts = chunks.select("chunk", "ids", "learned", "sizes", "tokens")  # the same columns both times, so that they are shuffled once
+    pairs = parts.groupBy("chunk").cogroup(answers.select("chunk", "shard", "word_ids", "counts").groupBy("chunk")).applyInArrow(
+        _pairs(shards, total, texts), "shard long, chunk long, contexts binary, context_counts binary, runs binary, words binary, counts binary, times binary")
+    scores = pairs.groupBy("shard").applyInArrow(_scores(total, once, prior), "chunk long, shard long, scores binary")
+    known = answers.select("chunk", "shard", "word_ids", "counts").unionByName(scores, allowMissingColumns=True)
+    found = parts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        _documents(shards, total, types, texts), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return found.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

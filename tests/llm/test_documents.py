@@ -7,10 +7,12 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobpulse.llm import decontaminate, exact_dedup, language_model, licenses, mixing, passages, quality, simhash, toxicity
+from jobpulse.llm.packing import pack, unpack_all
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SPACED, ALNUM = re.compile("[^\x20\x09-\x0D]+"), re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -107,6 +109,13 @@ def test_language_model(docs, rows):
         assert got[i].base_score == pytest.approx(base) and got[i].score == pytest.approx(score, abs=1e-3 * len(own))
 
 
+def test_a_frequent_word_pair_is_sent_once():
+    chunk = pa.table({"chunk": [0], "learned": [pack([1, 0])], "sizes": [pack([1000, 500])], "tokens": [pack(np.zeros(1500, int))]})
+    answers = pa.table({"chunk": [0], "shard": [0], "word_ids": [pack([1])], "counts": [pack([1000])]})
+    sent = language_model._pairs(1, 1000, 1)(chunk, answers)
+    assert unpack_all(sent["words"]).tolist() == [1, 1] and unpack_all(sent["times"]).tolist() == [1, 999]
+
+
 def test_licenses(docs, rows):
     got = found(licenses.license_matches(docs))
     for i, t, *_ in rows:
