@@ -207,12 +207,16 @@ def _sample_windows(column: pa.Array) -> pa.Array:
 
 @dataclass
 class Judge:
-    """The network, and how a document's score follows from the log odds of its windows."""
+    """The network, and how a document's score follows from the log odds of its windows; no weights if nothing was learned."""
 
     network: Network
-    weights: np.ndarray
+    weights: np.ndarray | None
 
     def scores(self, column: pa.Array) -> pa.Array:
+        if self.weights is None:
+            if len(column):
+                raise ValueError("toxicity can't be judged: too few clean documents are labelled to learn from")
+            return pa.array([], pa.float64())
         odds = self.network.text_odds(column)
         return pa.array(_sigmoid(np.clip(odds @ self.weights[:2] + self.weights[2], -30, 30)).astype(float))
 
@@ -250,8 +254,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Judge:
     `SAMPLE` documents of each label are chosen, by the hash of their ids; only their
     ids travel to the texts. The network doesn't learn from one in `HELD` of them: their
     whole texts, weighed so that labels are as frequent as among all labelled
-    documents, show which odds speak for a toxic document. Without labelled rows every
-    document scores alike.
+    documents, show which odds speak for a toxic document. Without enough clean
+    documents to learn from, scoring any text raises an error.
     """
     known = docs.select("doc_id").join(labels.select("doc_id", "label"), "doc_id").distinct()
     frequency = {r["label"]: r["count"] for r in known.filter(F.col("label").isin(*SAMPLE)).groupBy("label").count().collect()}
@@ -262,14 +266,17 @@ def learn(docs: DataFrame, labels: DataFrame) -> Judge:
     label = chosen["label"].to_numpy().astype(np.float32)
     windows = [np.frombuffer(x.as_py(), np.int32).reshape(-1, WINDOW, 1 + len(STEMS)) for x in chosen["windows"]]
     network, doc = Network.new(), np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-    if not len(doc):
-        return Judge(network, np.zeros(3))
+    if not len(doc) or label.all():
+        return Judge(network, None)
     rows = np.concatenate(windows)
     mask = rows[..., 0] >= 0
     parts, used = np.where(mask[..., None], rows, ROWS), np.zeros(ROWS + 1, np.int64)
     for d in np.split(parts, np.flatnonzero(np.diff(doc)) + 1):
         used[np.unique(d)] += 1
-    network.train(np.maximum(rows, 0), mask, doc, label[doc], used[:ROWS] >= COMMON)
+    common = used[:ROWS] >= COMMON
+    if not common.any():
+        return Judge(network, None)
+    network.train(np.maximum(rows, 0), mask, doc, label[doc], common)
     unseen = sampled(True).select("label", _arrow(network.packed_odds, "binary", F.col("text")).alias("odds")).toArrow()
     label = unseen["label"].to_numpy().astype(float)
     odds = np.array([np.frombuffer(x.as_py()) for x in unseen["odds"]]).reshape(-1, 2)

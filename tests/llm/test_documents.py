@@ -9,8 +9,10 @@ import string
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobpulse.llm import decontaminate, exact_dedup, language_model, licenses, mixing, passages, quality, simhash, toxicity
 from jobpulse.llm.packing import pack, unpack_all
 
@@ -159,6 +161,13 @@ def test_empty_tables(spark, docs):
     assert not any(r.hit_words for r in decontaminate.contamination(docs, items).collect())
 
 
+@pytest.mark.parametrize("known", [[], [(-5, 0)], [(i, 1) for i in range(60)]])
+def test_toxicity_needs_labels_of_clean_documents(spark, docs, tmp_path, known):
+    spark.createDataFrame(known, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.raises(PythonException, match="too few clean documents are labelled"):
+        corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up texts: rude ones hold one of two invented words, poor ones are all symbols.
     r = np.random.default_rng(2)
