@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import decontaminate, exact_dedup, language_model, licenses, mixing, passages, quality, simhash, toxicity
+from jobpulse.llm import clusters, decontaminate, exact_dedup, language_model, licenses, lines, mixing, passages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable each document is to a language model; a tenth of the documents is held out from learning."""
     found = language_model.text_scores(_table(spark, sf_dir, "documents"), ~fold(10, 0))
     return found.withColumn("held_out", fold(10, 0))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of each document stand in an earlier one, and a digest of the rest."""
+    found = lines.without_repeated_lines(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each vector, how far its centroid is, and how tight the clusters are."""
+    found = clusters.centroid_clusters(_table(spark, sf_dir, "embeddings"), k=40, rounds=5, seed="2")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
