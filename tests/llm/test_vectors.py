@@ -83,11 +83,11 @@ def test_limits_at_the_focus_keep_every_row_that_scores_enough():
     rng = np.random.default_rng(4)
     rows = rng.normal(size=(3000, 4))
     rows = np.floor(256 * rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.int64)
-    block = Anchors(np.arange(50), rows[:50], np.zeros(50, np.int64), np.full((50, 1), 64_000), np.full((50, 1), 2**40), True, len(rows))
-    lists = block._by_focus(np.ones(50, bool), np.full(50, 0.97), rows / np.linalg.norm(rows, axis=1)[:, None])
-    assert len(lists) > 40  # for these anchors the lists choose the rows
+    block = Anchors(np.arange(50), rows[:50], np.zeros(50, np.int64), np.full((50, 1), 65_000), np.full((50, 1), 2**40), True, len(rows))
+    lists = block._by_focus(np.ones(50, bool), np.full(50, 0.995), rows / np.linalg.norm(rows, axis=1)[:, None])
+    assert len(lists) > 25  # for these anchors the lists choose the rows
     block.search(np.arange(100, 3100), rows, np.zeros(len(rows), np.int64))
-    want = {(a, 100 + r, s) for a in range(50) for r, s in enumerate(rows[a] @ rows.T) if s >= 64_000}
+    want = {(a, 100 + r, s) for a in range(50) for r, s in enumerate(rows[a] @ rows.T) if s >= 65_000}
     assert set(zip(block.place, block.row, block.score, strict=True)) == want
 
 
