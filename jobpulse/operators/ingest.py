@@ -110,13 +110,10 @@ def landed_request_log(pages: DataFrame) -> DataFrame:
 
 
 def raw_rows_from_records(records: DataFrame) -> DataFrame:
-    """Raw-table rows for loaded records. Raw ids derive from request and position,
+    """Raw-table rows for loaded records. A row's id is its request and position,
     so a retried task or a rerun produces the same ids."""
-    rid = F.sha2(F.concat_ws("#", F.col("request_id"), F.col("record_position").cast("string")), 256)
-    uuid = F.concat_ws("-", F.substring(rid, 1, 8), F.substring(rid, 9, 4), F.substring(rid, 13, 4),
-                       F.substring(rid, 17, 4), F.substring(rid, 21, 12))
     return records.select(
-        uuid.alias("raw_job_posting_id"), "batch_id", "request_id", "source_name", "source_job_id",
+        F.concat_ws(":", "request_id", "record_position").alias("raw_job_posting_id"), "batch_id", "request_id", "source_name", "source_job_id",
         "source_job_key", "search_scope_key", "raw_payload_json", "payload_hash", "ingested_at",
         F.col("ingested_at").alias("created_at"), "record_position")
 

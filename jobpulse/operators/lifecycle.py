@@ -116,6 +116,20 @@ def posting_rollup_distinct(snapshots: DataFrame) -> DataFrame:
                     F.size("_ids").cast("long").alias("observation_count"), "seen_in")
 
 
+def merged_rollups(parts: DataFrame) -> DataFrame:
+    """The rollup over a whole history from rollups over parts of it that share no snapshot."""
+    time = lambda c: F.struct(c.isNotNull(), c)
+    win_order = F.struct(time(F.col("w.version_time")), time(F.col("w.retrieved_at")), F.col("w.raw_job_posting_id"))
+    sight_order = F.struct(time(F.col("s.retrieved_at")), F.col("s.raw_job_posting_id"))
+    return parts.groupBy("source_job_key").agg(
+        F.max_by("w", win_order).alias("w"),
+        F.max_by("s", sight_order).alias("s"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("observation_count").alias("observation_count"),
+        F.array_distinct(F.flatten(F.collect_list("seen_in"))).alias("seen_in"))
+
+
 def posting_latest_version(snapshots: DataFrame) -> DataFrame:
     vt = _version_time()
     order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),

@@ -1,9 +1,11 @@
 """The daily job: ingest the landed pages of both feeds, rebuild every layer and
 mart, run the quality gate and publish the weekly summary last.
 
-Published tables are written to a folder (one Parquet table each) and read
+Ingested rows and the observation history are kept in the output folder and only
+grow (see `history`), so a run reads and stages the raw data that is new. Tables made
+from the history are written to a folder of the run (one Parquet table each) and read
 back, so each layer is computed once and later layers start from stored data.
-Raw ids of ingested records derive from request id and record position, and
+Raw ids of ingested records are their request id and record position, and
 every timestamp written comes from the input, so a rerun over the same input
 and `as_of` writes the same tables.
 """
@@ -12,78 +14,31 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.functions import rules as R
-from jobpulse.operators import fit, ingest, ledger
+from jobpulse.operators import fit
+from jobpulse.plans.daily import grown_tables
 from jobpulse.plans.gate import published_marts, quality_gate
+from jobpulse.plans.history import History
+from jobpulse.plans.incremental import ingest_pages
 from jobpulse.plans.layers import Layers
-from jobpulse.sources.schemas import RAW_POSTINGS
 from jobpulse.sources.tables import RawTables
 
 
-def ingest_landed(raw: RawTables) -> tuple[RawTables, DataFrame]:
-    """Raw tables after loading the landed pages, and the close events of their batches.
-
-    Pages already in the request log are not loaded again, so a second run
-    over the same landed pages appends nothing.
-    """
-    pages = raw.landed_pages.join(raw.api_requests.select("request_id"), "request_id", "left_anti")
-    records = ingest.raw_rows_from_records(ingest.landed_records(pages))
-    new_rows = {feed: records.where(F.col("source_name") == feed).select(*RAW_POSTINGS.fieldNames())
-                for feed in R.FEEDS}
-    ft = raw.ft_raw_postings.unionByName(new_rows[R.FT])
-    az = raw.az_raw_postings.unionByName(new_rows[R.AZ])
-    log = raw.api_requests.unionByName(ingest.landed_request_log(pages))
-    touched = pages.select("batch_id").distinct()
-    closes = ingest.close_load_batches(raw.load_batches.join(touched, "batch_id"), log, ft, az)
-    new_ledger = close_batches(raw.load_batches, closes, log)
-    return replace(raw, load_batches=new_ledger, api_requests=log, ft_raw_postings=ft, az_raw_postings=az), closes
-
-
-def close_batches(ledger_rows: DataFrame, closes: DataFrame, log: DataFrame | None = None) -> DataFrame:
-    """Apply close events to the ledger: the latest event of a batch is its state.
-
-    A close carries the batch's final status and counters; its finish time is
-    the last request finish in the log (else the ledger's own). Closing a batch
-    the ledger does not hold is an error.
-    """
-    ledger.check_closes_known(ledger_rows, closes)
-    c = closes.join(ledger_rows.select("batch_id", F.col("finished_at").alias("_ledger_finish")), "batch_id")
-    if log is not None:
-        c = c.join(log.groupBy("batch_id").agg(F.max("finished_at").alias("_log_finish")), "batch_id", "left")
-        finish = F.coalesce("_log_finish", "_ledger_finish")
-    else:
-        finish = F.col("_ledger_finish")
-    c = c.withColumn("finished_at", finish)
-    events = ledger_rows.withColumn("event_seq", F.lit(0)).unionByName(ledger.close_events(ledger_rows, c))
-    return ledger.ledger_state(events)
-
-
-def store_raw(spark: SparkSession, raw: RawTables, folder: str) -> RawTables:
-    """Write the raw tables changed by ingestion (feed rows, request log, ledger) and read them back."""
-    from jobpulse.sources.tables import read_table
-    out = {}
-    for name in ("load_batches", "api_requests", "ft_raw_postings", "az_raw_postings"):
-        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
-        out[name] = read_table(spark, folder, name)
-    return replace(raw, **out)
-
-
 PUBLISHED = ["snapshots", "current_postings", "scored_postings", "relevant_jobs", "relevant_jobs_flat",
              "market_overview", "skill_demand", "missing_skills", "location_demand", "location_activity",
              "company_demand", "company_activity", "weekly_summary", "data_freshness", "feed_health"]
 
 
 class StoredLayers(Layers):
-    """Layers whose main tables are written to `out_dir` once and read back."""
+    """Layers over a stored history, whose other main tables are written to `out_dir` once and read back."""
 
-    def __init__(self, raw: RawTables, out_dir: str, as_of=None):
+    def __init__(self, raw: RawTables, history: History, out_dir: str, as_of=None):
         super().__init__(raw, as_of)
-        self.out_dir = out_dir.rstrip("/")
+        self.history, self.out_dir = history, out_dir.rstrip("/")
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.out_dir}/{name}"
@@ -91,25 +46,34 @@ class StoredLayers(Layers):
         return df.sparkSession.read.parquet(path)
 
     def build(self) -> None:
-        self.__dict__["snapshots"] = self.store("snapshots", Layers.snapshots.func(self))
-        self.__dict__["current"] = self.store("current_postings", Layers.current.func(self))
+        self.__dict__["snapshots"] = self.history.table("snapshots")
+        self.__dict__["current"] = self.store("current_postings", self.history.current(self.raw.load_batches, self.raw.api_requests))
         self.__dict__["scored"] = self.store("scored_postings", Layers.scored.func(self))
         self.__dict__["jobs"] = self.store("relevant_jobs", fit.build_relevant_jobs(self.scored))
 
 
 def full_refresh(spark: SparkSession, raw: RawTables, out_dir: str, as_of=None, strict: bool = False) -> DataFrame:
-    """Run the daily job into a new folder under `out_dir` and return the row count of each published table.
+    """Run the daily job over the history in `out_dir` and return the row count of each published table.
 
-    Each run writes to `out_dir/run=<id>` and never replaces earlier output.
+    Each run adds what is new to the history, writes the other tables to
+    `out_dir/run=<id>` and never replaces earlier output. Pages that the request log has
+    already are not loaded. When a feed can't be loaded, the other one and the build go on.
 
-    The run status (`passed` or `failed`, with the violation count) is written
-    to `out_dir/_run_status.json`; violations go to `out_dir/quality_violations`.
-    With `strict`, a failed gate raises after the weekly summary is published.
+    The run status (`passed` or `failed`, with the violation count and the feeds that
+    could not be loaded) is written to `_run_status.json` of the run; violations go to `quality_violations`.
+    With `strict`, a failed run raises after the weekly summary is published.
     """
-    out_dir = f"{out_dir.rstrip('/')}/run={uuid.uuid4().hex}"
-    loaded, _ = ingest_landed(raw)
-    loaded = store_raw(spark, loaded, f"{out_dir}/raw")
-    L = StoredLayers(loaded, out_dir, as_of)
+    store, errors = out_dir.rstrip("/"), {}
+    pages = raw.landed_pages.join(raw.api_requests.select("request_id"), "request_id", "left_anti").select(*raw.landed_pages.columns)
+    for feed in R.FEEDS:
+        try:
+            ingest_pages(spark, pages.where(F.col("source_name") == feed), raw.load_batches, f"{store}/{feed}")
+        except Exception as e:  # whatever stops one feed must not stop the others
+            errors[feed] = str(e)
+    history = History(spark, f"{store}/history")
+    history.add_tables(raw)
+    history.add_loads(store)
+    L = StoredLayers(grown_tables(spark, raw, store), history, f"{store}/run={uuid.uuid4().hex}", as_of)
     L.build()
     counts = {"snapshots": L.snapshots.count(), "current_postings": L.current.count(),
               "scored_postings": L.scored.count(), "relevant_jobs": L.jobs.count()}
@@ -122,9 +86,9 @@ def full_refresh(spark: SparkSession, raw: RawTables, out_dir: str, as_of=None,
     stored["weekly_summary"] = L.store("weekly_summary", m["weekly_summary"])
     for name, df in stored.items():
         counts[name] = df.count()
-    status = {"status": "passed" if n_bad == 0 else "failed", "violations": n_bad}
+    status = {"status": "failed" if n_bad or errors else "passed", "violations": n_bad, "feeds_not_loaded": errors}
     spark.createDataFrame([(json.dumps(status),)], "value string").coalesce(1).write.text(
         f"{L.out_dir}/_run_status.json")
-    if strict and n_bad:
-        raise RuntimeError(f"quality gate failed with {n_bad} violations")
+    if strict and (n_bad or errors):
+        raise RuntimeError(f"{n_bad} quality violations; feeds not loaded: {errors or 'none'}")
     return spark.createDataFrame([(t, int(counts[t])) for t in PUBLISHED], "table_name string, row_count bigint")

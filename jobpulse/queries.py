@@ -564,5 +564,14 @@ def run_daily_ingestion(spark: SparkSession, base: str, store: str | None = None
     return run(spark, _layers(spark, base).raw, store or f"{checkpoint_root(spark)}/ingested-{uuid.uuid4().hex}")
 
 
+def apply_daily_run(spark: SparkSession, base: str, store: str | None = None, as_of=None) -> DataFrame:
+    """Ingest the landed pages and refresh the tables made from the history; what the day changed for each feed."""
+    import uuid
+
+    from jobpulse.plans.daily import apply_daily_run as run
+    from jobpulse.session import checkpoint_root
+    return run(spark, _layers(spark, base).raw, store or f"{checkpoint_root(spark)}/ingested-{uuid.uuid4().hex}", as_of)
+
+
 def posting_lifetimes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return history.posting_lifetimes(_layers(spark, base, as_of).current, as_of)

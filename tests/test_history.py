@@ -1,86 +1,89 @@
-import glob
-import os
+"""History reports against a replay in plain Python over the observation history."""
+
+from collections import defaultdict
 
-import duckdb
 import pandas as pd
+import pytest
 
 from jobpulse import queries as Q
-from jobpulse.operators.sql_statements import statement
+from jobpulse.plans.layers import Layers
+
 
+@pytest.fixture(scope="module")
+def history(spark, sf001):
+    """Snapshots, batches and the scopes that each batch requested."""
+    layers = Layers.load(spark, sf001)
+    columns = ["source_job_key", "source_name", "raw_job_posting_id", "batch_id", "search_scope_key", "retrieved_at", "updated_at", "published_at", "payload_hash"]
+    scopes = defaultdict(set)
+    for r in layers.raw.api_requests.select("batch_id", "source_name", "search_scope_key").collect():
+        scopes[r.batch_id].add((r.source_name, r.search_scope_key))
+    return layers.snapshots.select(*columns).collect(), layers.raw.load_batches.collect(), scopes
 
-def _duck(base):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for p in glob.glob(os.path.join(base, "*.parquet")):
-        con.execute(f"CREATE VIEW all_{os.path.basename(p)[:-8]} AS SELECT * FROM '{p}'")
-    return con
 
+def _replay(snapshots, batches, scopes):
+    """Feed, openness and missing-since batch of each posting, as the batches leave them."""
+    timeline = defaultdict(list)
+    for b in sorted((b for b in batches if b.status == "success"), key=lambda b: (b.started_at, b.batch_id)):
+        for scope in scopes[b.batch_id]:
+            timeline[scope].append(b)
+    seen = defaultdict(list)
+    for s in snapshots:
+        seen[s.source_job_key].append(s)
+    out = {}
+    for key, rows in seen.items():
+        best = max(rows, key=lambda s: (s.updated_at or s.published_at or s.retrieved_at, s.retrieved_at, s.raw_job_posting_id))
+        last = max(rows, key=lambda s: (s.retrieved_at, s.raw_job_posting_id))
+        runs = timeline[best.source_name, best.search_scope_key]
+        there = {s.batch_id for s in rows if s.search_scope_key == last.search_scope_key}
+        missed = [b.batch_id for b in timeline[last.source_name, last.search_scope_key] if b.started_at > last.retrieved_at and b.batch_id not in there]
+        out[key] = (best.source_name, not runs or runs[-1].batch_id == best.batch_id, missed[0] if missed else None)
+    return out
 
-def test_active_postings_by_batch_equals_replay(spark, sf001):
-    """Brute force: derive the current state over each batch's prefix of history."""
-    con = _duck(sf001)
-    batches = con.execute("SELECT batch_id, source_name, started_at FROM all_load_batches WHERE status = 'success'").fetchall()
+
+def test_active_postings_by_batch_equals_replay(spark, sf001, history):
+    """The state after a batch is the one over all batches started by then."""
+    snapshots, batches, scopes = history
     want = {}
-    sql = statement("derive_current_postings")
-    for batch_id, feed, started in batches:
-        con.execute(f"CREATE OR REPLACE VIEW load_batches AS SELECT * FROM all_load_batches WHERE started_at <= TIMESTAMPTZ '{started.isoformat()}'")
-        con.execute("CREATE OR REPLACE VIEW api_requests AS SELECT * FROM all_api_requests WHERE batch_id IN (SELECT batch_id FROM load_batches)")
-        for t in ("ft_raw_postings", "az_raw_postings"):
-            con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM all_{t} WHERE batch_id IN (SELECT batch_id FROM load_batches)")
-        active, closed = con.execute(f"SELECT count(*) FILTER (WHERE is_active), count(*) FILTER (WHERE NOT is_active) "
-                                     f"FROM ({sql}) WHERE source_name = '{feed}'").fetchone()
-        want[batch_id] = (active, closed)
+    for b in batches:
+        if b.status == "success":
+            known = [x for x in batches if x.started_at <= b.started_at]
+            ids = {x.batch_id for x in known}
+            state = [is_open for feed, is_open, _ in _replay([s for s in snapshots if s.batch_id in ids], known, scopes).values() if feed == b.source_name]
+            want[b.batch_id] = (sum(state), len(state) - sum(state))
     got = {r.batch_id: (r.active_postings, r.closed_postings) for r in Q.active_postings_by_batch(spark, sf001).collect()}
     assert got == want
 
 
-def _snapshots(con):
-    sql = statement("derive_current_postings")
-    staged = sql[sql.index("staged AS"):sql.index("snap AS")].rstrip().rstrip(",")
-    return con.execute(f"WITH {staged} SELECT * FROM staged").df()
-
-
-def test_payload_version_history_brute_force(spark, sf001):
-    con = _duck(sf001)
-    for t in ("ft_raw_postings", "az_raw_postings", "load_batches", "api_requests"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM all_{t}")
-    snaps = _snapshots(con).sort_values(["source_job_key", "retrieved_at", "raw_job_posting_id"])
-    want = {}
-    for key, g in snaps.groupby("source_job_key"):
-        h, u, t = list(g.payload_hash), list(g.updated_at), list(g.retrieved_at)
-        changes = [i for i in range(1, len(h)) if h[i] != h[i - 1]]
-        back = sum(1 for i in range(1, len(u)) if pd.notna(u[i]) and pd.notna(u[i - 1]) and u[i] < u[i - 1])
-        last = t[changes[-1]] if changes else t[0]
-        want[key] = (len(set(h)), len(changes), back, pd.Timestamp(t[0]).tz_convert(None), pd.Timestamp(last).tz_convert(None))
-    got = {r.source_job_key: (r.distinct_versions, r.version_changes, r.backward_updates,
-                              pd.Timestamp(r.first_version_at), pd.Timestamp(r.last_version_at))
+def test_payload_version_history_equals_replay(spark, sf001, history):
+    rows, want = defaultdict(list), {}
+    for s in sorted(history[0], key=lambda s: (s.retrieved_at, s.raw_job_posting_id)):
+        rows[s.source_job_key].append(s)
+    for key, each in rows.items():
+        pairs = list(zip(each, each[1:], strict=False))
+        changed = [b.retrieved_at for a, b in pairs if a.payload_hash != b.payload_hash]
+        back = sum(1 for a, b in pairs if a.updated_at and b.updated_at and b.updated_at < a.updated_at)
+        want[key] = (len({s.payload_hash for s in each}), len(changed), back, each[0].retrieved_at, changed[-1] if changed else each[0].retrieved_at)
+    got = {r.source_job_key: (r.distinct_versions, r.version_changes, r.backward_updates, r.first_version_at, r.last_version_at)
            for r in Q.payload_version_history(spark, sf001).collect()}
     assert got == want
 
 
-def test_posting_churn_brute_force(spark, sf001):
-    con = _duck(sf001)
-    for t in ("ft_raw_postings", "az_raw_postings", "load_batches", "api_requests"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM all_{t}")
-    snaps = _snapshots(con)
-    ledger = con.execute("SELECT batch_id, source_name, started_at, status FROM load_batches").df()
-    cur = con.execute(statement("derive_current_postings")).df()
-    s = snaps.merge(ledger[["batch_id", "started_at"]], on="batch_id", how="left")
-    want = {}
-    for _, b in ledger[ledger.status == "success"].iterrows():
-        seen = set(s[s.batch_id == b.batch_id].source_job_key)
-        earlier = set(s[s.started_at < b.started_at].source_job_key)
-        closed = int((cur.missing_since_batch_id == b.batch_id).sum())
-        want[b.batch_id] = (len(seen), len(seen - earlier), closed)
-    got = {r.batch_id: (r.seen_postings, r.new_postings, r.closed_postings)
-           for r in Q.posting_churn_by_batch(spark, sf001).collect()}
+def test_posting_churn_equals_replay(spark, sf001, history):
+    snapshots, batches, scopes = history
+    closed = [missed for _, _, missed in _replay(snapshots, batches, scopes).values()]
+    start, want = {b.batch_id: b.started_at for b in batches}, {}
+    for b in batches:
+        if b.status == "success":
+            seen = {s.source_job_key for s in snapshots if s.batch_id == b.batch_id}
+            earlier = {s.source_job_key for s in snapshots if s.batch_id in start and start[s.batch_id] < b.started_at}
+            want[b.batch_id] = (len(seen), len(seen - earlier), closed.count(b.batch_id))
+    got = {r.batch_id: (r.seen_postings, r.new_postings, r.closed_postings) for r in Q.posting_churn_by_batch(spark, sf001).collect()}
     assert got == want
 
 
 def test_posting_lifetimes_brute_force(spark, sf001):
     import datetime as dt
 
-    from jobpulse.plans.layers import Layers
     cur = Layers.load(spark, sf001).current.toPandas()
     got = {(r.source_name, r.search_scope_key): r for r in Q.posting_lifetimes(spark, sf001).collect()}
     now = pd.Timestamp(dt.datetime(2026, 6, 30, 12))

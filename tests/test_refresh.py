@@ -1,7 +1,12 @@
 import glob
 import json
+import os
 import tempfile
+from dataclasses import replace
 
+from jobpulse.operators import ingest
+from jobpulse.plans.daily import grown_tables
+from jobpulse.plans.layers import Layers
 from jobpulse.plans.refresh import PUBLISHED, full_refresh
 from jobpulse.sources.tables import RawTables
 
@@ -26,18 +31,32 @@ def test_rerun_publishes_the_same_tables(spark, sf001):
         assert a == b, name
     (status,) = [json.loads(r.value) for r in spark.read.text(f"{run_a}/_run_status.json").collect()]
     violations = spark.read.parquet(f"{run_a}/quality_violations").count()
-    assert status == {"status": "passed" if violations == 0 else "failed", "violations": violations}
+    assert status == {"status": "passed" if violations == 0 else "failed", "violations": violations, "feeds_not_loaded": {}}
 
 
 def test_landed_pages_are_loaded_before_the_build(spark, sf001):
     raw = RawTables.load(spark, sf001)
     out = tempfile.mkdtemp(prefix="refresh-")
     counts = {r.table_name: r.row_count for r in full_refresh(spark, raw, out).collect()}
-    from jobpulse.operators import ingest
-    from jobpulse.plans.layers import Layers
     new_pages = raw.landed_pages.join(raw.api_requests.select("request_id"), "request_id", "left_anti")
     assert counts["snapshots"] == Layers(raw).snapshots.count() + ingest.landed_records(new_pages).count()
-    (run,) = glob.glob(f"{out}/run=*")
-    log = spark.read.parquet(f"{run}/raw/api_requests.parquet")
-    assert log.count() == raw.api_requests.count() + raw.landed_pages.join(
-        raw.api_requests.select("request_id"), "request_id", "left_anti").count()
+    assert grown_tables(spark, raw, out).api_requests.count() == raw.api_requests.count() + new_pages.count()
+
+
+def test_second_day_adds_only_what_is_new(spark, sf001):
+    raw, out = RawTables.load(spark, sf001), tempfile.mkdtemp(prefix="refresh-")
+    last = raw.landed_pages.agg({"received_at": "max"}).first()[0]
+    full_refresh(spark, replace(raw, landed_pages=raw.landed_pages.where(raw.landed_pages.received_at < last)), out)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{out}/history/**/*.parquet", recursive=True)}
+    (first,) = glob.glob(f"{out}/run=*")
+    counts = {r.table_name: r.row_count for r in full_refresh(spark, raw, out).collect()}
+    after = glob.glob(f"{out}/history/snapshots/*/*.parquet")
+    assert all(os.path.getmtime(f) == t for f, t in before.items())
+    new = spark.read.parquet(*[f for f in after if f not in before])
+    assert 0 < new.count() < 200 and new.where(new.retrieved_at < last).isEmpty()
+
+    (second,) = set(glob.glob(f"{out}/run=*")) - {first}
+    grown = Layers(grown_tables(spark, raw, out))
+    assert counts["snapshots"] == grown.snapshots.count()
+    current = spark.read.parquet(f"{second}/current_postings")
+    assert {tuple(r) for r in current.collect()} == {tuple(r) for r in grown.current.select(*current.columns).collect()}
