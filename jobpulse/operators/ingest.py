@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobpulse.functions import rules as R
 from jobpulse.functions.jsonfn import canonical_hash, is_object_text, opens_object, parse
 from jobpulse.functions.text import scope_slug
+from jobpulse.operators.staging import distinct_raw, parsed_objects
 
 # ---------------------------------------------------------------- landed pages
 
@@ -246,28 +247,22 @@ def redact_request_headers(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ raw row audits
 
-def _distinct_raw(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(["raw_job_posting_id"])
-
-
 def payload_hash_audit(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
-    from jobpulse.operators.staging import parsed_objects
-    both = parsed_objects(ft_raw).unionByName(parsed_objects(az_raw))
     h = canonical_hash(F.col("v"))
-    return both.select("raw_job_posting_id", "source_name", h.alias("computed_hash"),
-                       (h == F.col("payload_hash")).alias("matches"))
+    each = [parsed_objects(raw).select("raw_job_posting_id", "source_name", h.alias("computed_hash"), (h == F.col("payload_hash")).alias("matches"))
+            for raw in (ft_raw, az_raw)]
+    return distinct_raw(each[0]).unionByName(distinct_raw(each[1]))
 
 
 def quarantine_bad_raw_rows(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
     """Distinct raw rows that staging cannot use, with the first failing reason."""
     def reasons(raw: DataFrame, feed: str) -> DataFrame:
-        r = _distinct_raw(raw)
         obj = is_object_text(F.col("raw_payload_json"), parse(F.col("raw_payload_json")))
         key = F.concat(F.col("source_name"), F.lit(":"), F.col("source_job_id"))
         reason = (F.when(~F.coalesce(obj, F.lit(False)), "payload_not_object")
                   .when(~F.col("source_name").eqNullSafe(feed), "bad_source_name")
                   .when(~F.col("source_job_key").eqNullSafe(key), "bad_source_key"))
-        return r.select("raw_job_posting_id", "source_name", reason.alias("reason")).where(F.col("reason").isNotNull())
+        return distinct_raw(raw.select("raw_job_posting_id", "source_name", reason.alias("reason")).where(F.col("reason").isNotNull()))
     return reasons(ft_raw, R.FT).unionByName(reasons(az_raw, R.AZ))
 
 

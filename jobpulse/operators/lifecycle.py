@@ -86,9 +86,11 @@ def _version_time():
     return F.coalesce("updated_at", "published_at", "retrieved_at")
 
 
-def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False) -> DataFrame:
+def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per posting: winner (all columns), last sighting, seen range, count, seen batches.
 
+    `by` names columns that cut the history into parts: then each part has its own row for a posting.
+
     With `distinct_ids`, the count is of distinct raw ids (for inputs that may
     hold copies of raw rows, such as a stream), kept as a per-posting set.
     """
@@ -98,7 +100,7 @@ def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False) -> DataFram
     sight_order = F.struct(F.col("retrieved_at").isNotNull(), F.col("retrieved_at"), F.col("raw_job_posting_id"))
     row = F.struct(*[F.col(c) for c in snapshots.columns], vt.alias("version_time"))
     sighting = F.struct("raw_job_posting_id", "batch_id", "search_scope_key", "retrieved_at")
-    return (snapshots.groupBy("source_job_key").agg(
+    return (snapshots.groupBy(*by, "source_job_key").agg(
         F.max_by(row, win_order).alias("w"),
         F.max_by(sighting, sight_order).alias("s"),
         F.min("retrieved_at").alias("first_seen_at"),

@@ -1,7 +1,7 @@
 """Staging: type each feed's raw JSON records into one shared 22-column shape.
 
-One row in, one row out (after removing exact copies of raw rows written by
-retried appends). Each payload is parsed once into a variant and every field
+One row in, one row out (less the copies of raw rows that retried appends
+write). Each payload is parsed once into a variant and every field
 is read from it with `try_variant_get`, so malformed text yields nulls instead
 of failing the job.
 """
@@ -32,15 +32,13 @@ def distinct_raw(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["raw_job_posting_id"])
 
 
-def parsed_objects(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def parsed_objects(raw: DataFrame) -> DataFrame:
     """Raw rows whose payload is a JSON object, with the parsed payload in `v`.
 
-    With `distinct`, copies of a raw row are dropped first (a shuffle on the raw
-    id). Consumers that aggregate per posting can skip that and count distinct
-    raw ids instead, which keeps the payloads out of any shuffle.
+    Copies of raw rows are still there. They are dropped (`distinct_raw`) from what
+    a job reads out of the payloads, so that payloads never go through a shuffle.
     """
-    rows = distinct_raw(raw) if distinct else raw
-    return rows.select("*", object_payload(F.col("raw_payload_json")))
+    return raw.select("*", object_payload(F.col("raw_payload_json")))
 
 
 def object_payload(raw_json: Column) -> Column:
@@ -103,7 +101,8 @@ def _ft_city(v: Column) -> Column:
 
 def stage_ft(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """France Travail records to the staged shape."""
-    return stage_ft_parsed(parsed_objects(raw, distinct))
+    rows = stage_ft_parsed(parsed_objects(raw))
+    return distinct_raw(rows) if distinct else rows
 
 
 def stage_ft_parsed(parsed: DataFrame) -> DataFrame:
@@ -132,7 +131,8 @@ def stage_ft_parsed(parsed: DataFrame) -> DataFrame:
 
 def stage_az(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Adzuna records to the staged shape."""
-    return stage_az_parsed(parsed_objects(raw, distinct))
+    rows = stage_az_parsed(parsed_objects(raw))
+    return distinct_raw(rows) if distinct else rows
 
 
 def stage_az_parsed(parsed: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def stage_az_parsed(parsed: DataFrame) -> DataFrame:
 def stage_postings(ft_raw: DataFrame, az_raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Both feeds in one staged table; duplicates of a posting across pages are kept.
 
-    `distinct=False` keeps copies of raw rows (see `parsed_objects`).
+    `distinct=False` keeps copies of raw rows, for jobs that count distinct raw ids.
     """
     return stage_ft(ft_raw, distinct).unionByName(stage_az(az_raw, distinct))
 
@@ -169,11 +169,11 @@ def classify_work_mode(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
     v = F.col("v")
     ft = parsed_objects(ft_raw).select("raw_job_posting_id", "source_name", work_mode_ft(v).alias("work_mode"))
     az = parsed_objects(az_raw).select("raw_job_posting_id", "source_name", work_mode_az(v).alias("work_mode"))
-    return ft.unionByName(az)
+    return distinct_raw(ft).unionByName(distinct_raw(az))
 
 
 def classify_seniority(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
     v = F.col("v")
     ft = parsed_objects(ft_raw).select("raw_job_posting_id", "source_name", seniority_ft(v).alias("seniority_level"))
     az = parsed_objects(az_raw).select("raw_job_posting_id", "source_name", seniority_az(v).alias("seniority_level"))
-    return ft.unionByName(az)
+    return distinct_raw(ft).unionByName(distinct_raw(az))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import explore, fit, health, history, ingest, lifecycle, market, marts, quality, skills, staging
+from jobpulse.operators import discovery, explore, fit, health, history, ingest, lifecycle, market, marts, places, quality, skills, staging
 from jobpulse.operators.lifecycle import CURRENT_COLUMNS
 from jobpulse.plans.layers import Layers
 from jobpulse.plans.materialize import cut_lineage
@@ -575,3 +575,19 @@ def apply_daily_run(spark: SparkSession, base: str, store: str | None = None, as
 
 def posting_lifetimes(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return history.posting_lifetimes(_layers(spark, base, as_of).current, as_of)
+
+
+def suggest_new_skills(spark: SparkSession, base: str) -> DataFrame:
+    L = _layers(spark, base)
+    return discovery.suggest_new_skills(L.scored, L.skills)
+
+
+def resolve_locations(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Where each current posting is; open postings per place are published under `out_dir`."""
+    import uuid
+
+    from jobpulse.session import checkpoint_root
+    L = _shared(spark, base, frozenset({"current"}))
+    resolved = cut_lineage(places.resolve_locations(L.current, L.raw.az_raw_postings), "resolved-locations")
+    places.place_demand(L.current, resolved).write.parquet(f"{(out_dir or checkpoint_root(spark)).rstrip('/')}/place_demand-{uuid.uuid4().hex}")
+    return resolved

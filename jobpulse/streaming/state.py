@@ -4,13 +4,15 @@ Raw rows are staged per micro-batch and folded into a per-posting rollup held
 in Spark's state store (winner by business time, last sighting, first and
 last retrieval, count, seen scopes and batches); the aggregation is keyed by
 `source_job_key` and checkpointed, so a restart resumes without double
-counting. Rows updated by a micro-batch are upserted into a versioned table
-(`epoch=<id>`, written as committed attempts that are never deleted). The current state
-is that table joined to the scope timelines of the ledger and request log.
+counting. The postings that a micro-batch changed are written under `epoch=<id>`, as
+committed attempts that are never deleted; a posting's latest epoch holds its
+state. The current state is that, joined to the scope timelines of the ledger and request log.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,26 +42,19 @@ def start_state_stream(spark: SparkSession, ft_dir: str, az_dir: str, table_dir:
     rollup = lifecycle.posting_rollup_distinct(snaps)
     table = table_dir.rstrip("/")
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        spark_ = batch.sparkSession
-        prev = _latest_epoch(spark_, table, below=epoch)
-        out = batch if prev is None else prev.join(batch.select("source_job_key"), "source_job_key",
-                                                   "left_anti").unionByName(batch)
-        commits.write_attempt(out, f"{table}/epoch={epoch}")
+    def changed(batch: DataFrame, epoch: int) -> None:
+        commits.write_attempt(batch, f"{table}/epoch={epoch}")
 
-    w = rollup.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    w = rollup.writeStream.outputMode("update").foreachBatch(changed).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def _latest_epoch(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """The committed table version of the latest micro-batch (before `below`, if given)."""
-    epochs = {int(k): v for k, v in commits.committed_keys(spark, table, "epoch=").items()
-              if below is None or int(k) < below}
-    return spark.read.parquet(epochs[max(epochs)]) if epochs else None
-
-
 def current_state(spark: SparkSession, table_dir: str, ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Current postings from the stored rollup and the ledger as it stands."""
-    rollup = _latest_epoch(spark, table_dir.rstrip("/"))
+    table = table_dir.rstrip("/")
+    epochs = [spark.read.parquet(path).withColumn("_epoch", F.lit(int(epoch))) for epoch, path in commits.committed_keys(spark, table, "epoch=").items()]
+    rows = reduce(DataFrame.unionByName, epochs)
+    state = F.max_by(F.struct(*[c for c in rows.columns if c not in ("source_job_key", "_epoch")]), "_epoch").alias("state")
+    rollup = rows.groupBy("source_job_key").agg(state).select("source_job_key", "state.*")
     return lifecycle.current_from_rollup(rollup, lifecycle.scope_timelines(lifecycle.scope_batches(ledger, requests)))
