@@ -55,7 +55,7 @@ def test_new_skills_stand_beside_known_ones(spark, layers):
     rows = spark.createDataFrame([(str(i), True if i % 2 else None, t) for i, t in enumerate(made_up)], "source_job_key string, is_active boolean, description_text string")
     got = discovery.suggest_new_skills(rows, layers.skills).orderBy("suggestion_rank").collect()
     assert [tuple(r) for r in got] == _suggested([t for t in made_up if t], layers.skills)
-    assert {r.term for r in got} >= {"looker", "power bi"}
+    assert {r.term for r in got} >= {"looker", "node.js"}
     texts = [r[0] for r in layers.scored.where("coalesce(is_active, true) and description_text is not null").select("description_text").collect()]
     got = discovery.suggest_new_skills(layers.scored, layers.skills).orderBy("suggestion_rank").collect()
     assert [tuple(r) for r in got] == _suggested(texts, layers.skills)
