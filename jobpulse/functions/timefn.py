@@ -12,8 +12,10 @@ from jobpulse.functions.text import clean
 DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def as_of_literal(as_of: dt.datetime | str | None) -> Column:
-    """The run clock as a timestamp literal (UTC); one value per run."""
+def as_of_literal(as_of: dt.datetime | str | Column | None) -> Column:
+    """The run clock as a timestamp literal (UTC), one value per run; a column is taken as it is, for a clock per row."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):

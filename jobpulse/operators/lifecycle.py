@@ -86,6 +86,12 @@ def _version_time():
     return F.coalesce("updated_at", "published_at", "retrieved_at")
 
 
+def win_order():
+    """What the winning version of a posting has most of."""
+    vt = _version_time()
+    return F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"), F.col("raw_job_posting_id"))
+
+
 def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per posting: winner (all columns), last sighting, seen range, count, seen batches.
 
@@ -95,13 +101,11 @@ def posting_rollup(snapshots: DataFrame, distinct_ids: bool = False, by: tuple[s
     hold copies of raw rows, such as a stream), kept as a per-posting set.
     """
     vt = _version_time()
-    win_order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),
-                         F.col("raw_job_posting_id"))
     sight_order = F.struct(F.col("retrieved_at").isNotNull(), F.col("retrieved_at"), F.col("raw_job_posting_id"))
     row = F.struct(*[F.col(c) for c in snapshots.columns], vt.alias("version_time"))
     sighting = F.struct("raw_job_posting_id", "batch_id", "search_scope_key", "retrieved_at")
     return (snapshots.groupBy(*by, "source_job_key").agg(
-        F.max_by(row, win_order).alias("w"),
+        F.max_by(row, win_order()).alias("w"),
         F.max_by(sighting, sight_order).alias("s"),
         F.min("retrieved_at").alias("first_seen_at"),
         F.max("retrieved_at").alias("last_seen_at"),
@@ -121,10 +125,10 @@ def posting_rollup_distinct(snapshots: DataFrame) -> DataFrame:
 def merged_rollups(parts: DataFrame) -> DataFrame:
     """The rollup over a whole history from rollups over parts of it that share no snapshot."""
     time = lambda c: F.struct(c.isNotNull(), c)
-    win_order = F.struct(time(F.col("w.version_time")), time(F.col("w.retrieved_at")), F.col("w.raw_job_posting_id"))
+    best = F.struct(time(F.col("w.version_time")), time(F.col("w.retrieved_at")), F.col("w.raw_job_posting_id"))
     sight_order = F.struct(time(F.col("s.retrieved_at")), F.col("s.raw_job_posting_id"))
     return parts.groupBy("source_job_key").agg(
-        F.max_by("w", win_order).alias("w"),
+        F.max_by("w", best).alias("w"),
         F.max_by("s", sight_order).alias("s"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),
@@ -134,10 +138,8 @@ def merged_rollups(parts: DataFrame) -> DataFrame:
 
 def posting_latest_version(snapshots: DataFrame) -> DataFrame:
     vt = _version_time()
-    order = F.struct(vt.isNotNull(), vt, F.col("retrieved_at").isNotNull(), F.col("retrieved_at"),
-                     F.col("raw_job_posting_id"))
     w = F.struct("raw_job_posting_id", "batch_id", "search_scope_key", vt.alias("version_time"))
-    return (snapshots.groupBy("source_job_key").agg(F.max_by(w, order).alias("w"))
+    return (snapshots.groupBy("source_job_key").agg(F.max_by(w, win_order()).alias("w"))
             .select("source_job_key", "w.*"))
 
 

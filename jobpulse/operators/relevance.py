@@ -18,6 +18,17 @@ def _bucket(score: Column) -> Column:
     return out.otherwise(R.RELEVANCE_FLOOR_BUCKET)
 
 
+#: What a score is made of, before penalties.
+POINTS = ["skill_match_score", "title_domain_score", "seniority_fit_score", "work_context_score", "recency_score", "data_quality_score"]
+
+
+def recency_points(today: Column) -> Column:
+    """Points for a posting published, else seen, in the last week, two weeks or month before `today`."""
+    ref_date = F.coalesce(F.to_date("published_at"), F.to_date("last_seen_at"), F.to_date("first_seen_at"))
+    return (F.when(ref_date >= F.date_sub(today, 7), 10).when(ref_date >= F.date_sub(today, 14), 7)
+            .when(ref_date >= F.date_sub(today, 30), 4).otherwise(0))
+
+
 def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataFrame:
     """Every current posting with skills, relevance components, score, bucket, flag and reason.
 
@@ -31,8 +42,6 @@ def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataF
     mode = F.coalesce("work_mode", F.lit("unknown"))
     has_data = contains_any(t, R.DATA_WORDS)
     senior = contains_any(t, R.SENIOR_WORDS)
-    ref_date = F.coalesce(F.to_date("published_at"), F.to_date("last_seen_at"), F.to_date("first_seen_at"))
-    today = F.to_date(now)
     df = df.select(
         "*",
         F.least(F.lit(R.SKILL_MATCH_CAP), F.col("matched_candidate_skills_count") * R.SKILL_MATCH_POINTS).alias("skill_match_score"),
@@ -43,8 +52,7 @@ def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataF
          .otherwise(5).alias("seniority_fit_score"),
         F.when(mode.isin("remote", "hybrid"), 5).when(mode.isin("onsite", "unknown"), 3)
          .otherwise(0).alias("work_context_score"),
-        F.when(ref_date >= F.date_sub(today, 7), 10).when(ref_date >= F.date_sub(today, 14), 7)
-         .when(ref_date >= F.date_sub(today, 30), 4).otherwise(0).alias("recency_score"),
+        recency_points(F.to_date(now)).alias("recency_score"),
         F.when(F.col("job_title").isNotNull() & F.col("company_name").isNotNull()
                & F.coalesce("city", "location_raw").isNotNull() & F.col("source_url").isNotNull(), 10)
          .when(F.col("job_title").isNotNull() & F.col("company_name").isNotNull(), 7)
@@ -53,8 +61,7 @@ def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataF
          .when(~has_data & contains_any(t, R.PENALTY_OFF_DOMAIN), 30).otherwise(0).alias("hard_penalty_score"),
         (~senior & ((level == "junior") | matches_any(t, R.JUNIOR_PATTERNS))).alias("is_junior_friendly"),
     )
-    rewards = (F.col("skill_match_score") + F.col("title_domain_score") + F.col("seniority_fit_score")
-               + F.col("work_context_score") + F.col("recency_score") + F.col("data_quality_score"))
+    rewards = sum((F.col(c) for c in POINTS[1:]), F.col(POINTS[0]))
     df = df.withColumn("relevance_score", clamp(rewards - F.col("hard_penalty_score"), 0, 100).cast("int"))
     reason = F.concat_ws(
         "; ",
@@ -66,8 +73,7 @@ def score_postings(current: DataFrame, skills: list[Skill], as_of=None) -> DataF
         F.when(F.col("is_junior_friendly"), F.lit("Junior-friendly signal found")),
         F.when(F.col("hard_penalty_score") > 0, F.lit("Seniority or domain penalty applied")),
     )
-    for c in ("skill_match_score", "title_domain_score", "seniority_fit_score", "work_context_score",
-              "recency_score", "data_quality_score", "hard_penalty_score"):
+    for c in (*POINTS, "hard_penalty_score"):
         df = df.withColumn(c, F.col(c).cast("int"))
     return (df.withColumn("relevance_bucket", _bucket(F.col("relevance_score")))
             .withColumn("relevance_reason", reason)

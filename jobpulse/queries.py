@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators import discovery, explore, fit, health, history, ingest, lifecycle, market, marts, places, quality, skills, staging
+from jobpulse.operators import backfill, discovery, explore, fit, health, history, ingest, lifecycle, market, marts, places, quality, skills, staging
 from jobpulse.operators.lifecycle import CURRENT_COLUMNS
 from jobpulse.plans.layers import Layers
 from jobpulse.plans.materialize import cut_lineage
@@ -239,6 +239,17 @@ def weekly_summary(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return _weekly(_shared(spark, base, as_of=as_of))
 
 
+def backfill_weekly_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The summary of every past week, published under `out_dir`."""
+    import uuid
+
+    from jobpulse.session import checkpoint_root
+    L = _layers(spark, base)
+    path = f"{(out_dir or checkpoint_root(spark)).rstrip('/')}/weekly_summary_history-{uuid.uuid4().hex}"
+    backfill.backfill_weekly_summary(L.snapshots, L.raw.load_batches, L.raw.api_requests, L.skills).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest_weekly_summary(spark: SparkSession, base: str) -> DataFrame:
     return explore.latest_weekly_summary(_weekly(_shared(spark, base)))
 
