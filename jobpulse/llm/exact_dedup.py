@@ -4,7 +4,8 @@ Each text is known by a 64-bit key of its normalised form. A directory maps the
 leading bits of a key to a bucket; it doubles until no bucket holds more entries
 than fit, and only overfull buckets split. Tasks own ranges of buckets and write
 their entries as files. Texts whose keys collide are told apart by comparing all
-their bytes and stand in a chain under the key.
+their bytes and stand in a chain under the key. Each document then finds its text's entry
+in the bucket that the directory names for its key.
 
 Copies are counted where they are read, before any data moves, so a text that a
 third of all documents share reaches its owner as one entry from each task.
@@ -48,23 +49,30 @@ def directory_places(counts: dict[int, int], bucket_entries: int, most_bits: int
                   for place in range(first >> (most_bits - bits), (first + (1 << (most_bits - depth)) - 1 >> (most_bits - bits)) + 1)]
 
 
-def build_index(docs: DataFrame, keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
+class Directory:
+    """Which bucket holds a key."""
+
+    def __init__(self, keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES):
+        lead = F.shiftrightunsigned("key", 64 - MOST_BITS).cast("int")
+        counts = {r[0]: r[1] for r in keys.select("key").distinct().groupBy(lead).count().collect()}
+        self.bits, places = directory_places(counts, bucket_entries, MOST_BITS)
+        self.places = keys.sparkSession.createDataFrame(places, "place int, bucket int")
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with a `key`, and the `bucket` that it belongs to; the directory has a bounded number of places."""
+        place = F.shiftrightunsigned("key", 64 - self.bits).cast("int")
+        return rows.withColumn("place", place).join(F.broadcast(self.places), "place").drop("place")
+
+
+def build_index(docs: DataFrame, directory: Directory) -> DataFrame:
     """Write the index of `docs` (doc_id, text) and return its entries.
 
     One entry per different text: bucket, key, chain (its place among texts with
-    that key), text_sha256, keep_id (the largest doc_id) and group_size. `keys` has the key
-    of each row.
+    that key), text_sha256, keep_id (the largest doc_id) and group_size.
     """
-    lead = F.shiftrightunsigned("key", 64 - MOST_BITS).cast("int")
-    counts = {r[0]: r[1] for r in keys.select("key").distinct().groupBy(lead).count().collect()}
-    bits, places = directory_places(counts, bucket_entries, MOST_BITS)
-    directory = docs.sparkSession.createDataFrame(places, "place int, bucket int")
-    entries = (
-        docs.select("doc_id", lower_ascii(F.col("text")).alias("bytes"))
-        .groupBy(F.xxhash64("bytes").alias("key"), "bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("bytes", 256).alias("text_sha256"), "keep_id", "group_size")
-        .withColumn("place", F.shiftrightunsigned("key", 64 - bits).cast("int"))
-        .join(F.broadcast(directory), "place").drop("place"))
+    texts = docs.select("doc_id", lower_ascii(F.col("text")).alias("bytes")).withColumn("key", F.xxhash64("bytes"))
+    entries = (directory.placed(texts).groupBy("bucket", "key", "bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+               .select("bucket", "key", F.sha2("bytes", 256).alias("text_sha256"), "keep_id", "group_size"))
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
     path = f"{checkpoint_root(docs.sparkSession)}/text-index-{uuid.uuid4().hex}"
     entries.repartitionByRange("bucket", "key").withColumn("chain", chain).write.partitionBy("bucket").parquet(path)
@@ -84,8 +92,9 @@ def exact_groups(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     text = lower_ascii(F.col("text"))
     keys = cut_lineage(docs.select("doc_id", text.alias("bytes")).select(
         "doc_id", F.xxhash64("bytes").alias("key"), F.sha2("bytes", 256).alias("text_sha256")), "text-keys")
-    index = build_index(docs, keys, bucket_entries).drop("bucket", "chain")
-    return join_groups(keys, index, ["key", "text_sha256"], "group_size").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    directory = Directory(keys, bucket_entries)
+    index = build_index(docs, directory).drop("chain")
+    return join_groups(directory.placed(keys), index, ["bucket", "key", "text_sha256"], "group_size").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
