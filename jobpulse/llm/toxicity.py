@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from jobpulse.llm.text import ALNUM, LOWER, span_hashes, text_slices, word_bounds
 
 WINDOW, STEP = 64, 32
+#: So many characters at a word's start have vectors of their own, beside that of the word.
 STEMS = (3, 4, 5, 6, 7, 8)
+PARTS = 1 + len(STEMS)
 ROWS, WIDTH, UNITS = 1 << 15, 12, 8
-#: The learning sample: so many documents of each label at most, and so many windows of each.
-SAMPLE, SAMPLE_WINDOWS = {1: 1500, 0: 3000}, 4
+#: The learning sample: so many documents of each label at most, with their whole texts.
+SAMPLE = {1: 1500, 0: 3000}
+#: Windows of a document that each round of learning takes; it takes more of long ones, so that eight rounds meet every window.
+TAKEN = 4
 #: One in so many of them is kept from the network, to set the scale of its scores.
 HELD = 4
 #: Vectors that fewer of its documents use stay zero, as do those of words that it has never met.
@@ -52,6 +56,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+class Texts:
+    """Whole texts to learn from: the vector rows of words, and the words of each text."""
+
+    def __init__(self, texts: list[dict]):
+        self.own = [np.frombuffer(t["rows"], np.int32).reshape(-1, PARTS) for t in texts]
+        which = [np.frombuffer(t["which"], np.int32) for t in texts]
+        self.rows = np.concatenate([*self.own, np.zeros((1, PARTS), np.int32)])
+        before = np.cumsum([0, *map(len, self.own)])
+        self.words = np.concatenate([*(w + b for w, b in zip(which, before, strict=False)), [len(self.rows) - 1]])
+        self.first = np.cumsum([0, *map(len, which)])
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word of every window, the end of its text, and its text."""
+        begins, text = window_starts(np.diff(self.first))
+        return begins + self.first[text], self.first[text + 1], text
+
+    def inputs(self, begins: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vector rows and mask of the words of windows."""
+        at = begins[:, None] + np.arange(WINDOW)
+        mask = at < until[:, None]
+        return self.rows[self.words[np.where(mask, at, -1)]], mask
+
+
 @dataclass
 class Network:
     """Parameters by name; the first axis of the recurrent ones is the direction."""
@@ -92,14 +119,18 @@ class Network:
         pooled = (share[..., None] * seen).sum(0)
         return pooled @ self.p["out"] + self.p["level"], seen, looked, share, pooled
 
-    def gradients(self, rows: np.ndarray, mask: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Log odds of windows and the gradients of their weighted log loss; rows: (window, word, parts)."""
+    def gradients(self, rows: np.ndarray, mask: np.ndarray, label: np.ndarray, weight: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Log odds of windows and the gradients of their weighted log loss; rows: (window, word, parts).
+
+        Toxic windows whose odds are well below `top` count for little.
+        """
         p, back_trace = self.p, []
         vectors = p["table"][rows].sum(2).transpose(1, 0, 2)
         inputs = (vectors[:, None] @ p["into"]) + p["bias"]
         mask = mask.T.astype(np.float32)
         states = self.read(inputs, mask, back_trace)
         odds, seen, looked, share, pooled = self.pool(states, mask)
+        weight = weight * np.where((label == 1) & (odds < top - 1), 0.1, 1.0)
         d_odds = ((_sigmoid(odds) - label) * weight / len(label)).astype(np.float32)
         g = {"out": pooled.T @ d_odds, "level": d_odds.sum(keepdims=True)}
         d_pooled = d_odds[:, None] * p["out"]
@@ -131,32 +162,40 @@ class Network:
         g["table"] = np.column_stack([np.bincount(flat, each[:, i], ROWS) for i in range(WIDTH)]).astype(np.float32)
         return odds, g
 
-    def train(self, rows: np.ndarray, mask: np.ndarray, doc: np.ndarray, label: np.ndarray, common: np.ndarray, epochs: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam over windows, each with its document's label, for at least `epochs` rounds and `steps` steps.
+    def train(self, texts: Texts, label: np.ndarray, common: np.ndarray, epochs: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.01) -> None:
+        """Adam over the windows of `texts`, each with its document's label, for at least `epochs` rounds and `steps` steps.
 
-        Not every window of a toxic document is toxic: from the second epoch on,
-        those that look least so in their document count for little.
+        A round takes the next few windows of each document, in an order of its own. Not
+        every window of a toxic document is toxic: from the third round on, those that
+        look much less so than the document's most toxic one count for little.
         """
         r, moments, step = np.random.default_rng(3), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}, 0
         self.p["table"][~common] = 0
-        weight = np.where(label == 1, 0.5 / max(label.mean(), 1e-3), 0.5 / max(1 - label.mean(), 1e-3))
-        last, batches = np.zeros(len(label)), max(1, len(label) // batch)
+        begins, until, doc = texts.windows()
+        size = np.bincount(doc)
+        first, order = np.cumsum(size) - size, np.lexsort((r.random(len(doc)), doc))
+        place = np.empty(len(doc), np.int64)
+        place[order] = np.arange(len(doc)) - first[doc]
+        taken = np.minimum(size, np.maximum(TAKEN, -(-size // epochs)))
+        toxic = (taken @ label) / taken.sum()
+        weight = np.where(label == 1, 0.5 / max(toxic, 1e-3), 0.5 / max(1 - toxic, 1e-3))
+        batches, last = max(1, taken.sum() // batch), np.full(len(doc), -np.inf)
         epochs = max(epochs, -(-steps // batches))
         for epoch in range(epochs):
-            trust = np.ones(len(label))
+            top = np.full(len(size), -np.inf)
             if epoch > 1:
-                top = np.full(doc.max() + 1, -np.inf)
                 np.maximum.at(top, doc, last)
-                trust = np.where((label == 1) & (last < top[doc] - 1), 0.1, 1.0)
-            for at in np.array_split(r.permutation(len(label)), batches):
-                last[at], g = self.gradients(rows[at], mask[at], label[at], weight[at] * trust[at])
+            now = np.flatnonzero((place - epoch * taken[doc]) % size[doc] < taken[doc])
+            for at in np.array_split(r.permutation(now), batches):
+                rows, mask = texts.inputs(begins[at], until[at])
+                last[at], g = self.gradients(rows, mask, label[doc[at]], weight[doc[at]], top[doc[at]])
                 g["table"][~common] = 0
                 step += 1
                 for k, v in self.p.items():
-                    first, second = moments[k]
-                    first += 0.1 * (g[k] - first)
-                    second += 0.01 * (g[k] ** 2 - second)
-                    v -= (rate * (1 - epoch / epochs) * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
+                    one, two = moments[k]
+                    one += 0.1 * (g[k] - one)
+                    two += 0.01 * (g[k] ** 2 - two)
+                    v -= (rate * (1 - epoch / epochs) * (one / (1 - 0.9 ** step)) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
 
     def text_odds(self, column: pa.Array) -> np.ndarray:
         """The highest and the mean log odds over all windows of each text."""
@@ -191,18 +230,16 @@ class Network:
         return pa.array([row.tobytes() for row in self.text_odds(column)], pa.binary())
 
 
-def _sample_windows(column: pa.Array) -> pa.Array:
-    """Vector rows of some windows of each text, evenly spread over it, -1 where a window has no word."""
+def _words(column: pa.Array) -> pa.Array:
+    """Each text as the vector rows of its different words, and which of them each word is."""
     out = []
     for _, _, data, offsets in text_slices(column):
         data = LOWER[data]
         starts, ends, first = word_bounds(data, offsets, ALNUM)
-        rows, which = word_inputs(data, starts, ends) if len(starts) else (np.zeros((1, 1 + len(STEMS)), np.int64), np.zeros(1, np.int64))
         for a, b in zip(first[:-1], first[1:], strict=True):
-            begins = np.unique(np.linspace(a, max(a, b - WINDOW), SAMPLE_WINDOWS).astype(np.int64)) if b > a else np.zeros(0, np.int64)
-            at = begins[:, None] + np.arange(WINDOW)
-            out.append(np.where((at < b)[..., None], rows[which[np.minimum(at, len(which) - 1)]], -1).astype(np.int32).tobytes())
-    return pa.array(out, pa.binary())
+            rows, which = word_inputs(data, starts[a:b], ends[a:b]) if b > a else (np.zeros(0), np.zeros(0))
+            out.append({"rows": rows.astype(np.int32).tobytes(), "which": which.astype(np.int32).tobytes()})
+    return pa.array(out, pa.struct([("rows", pa.binary()), ("which", pa.binary())]))
 
 
 @dataclass
@@ -262,21 +299,17 @@ def learn(docs: DataFrame, labels: DataFrame) -> Judge:
     parts = [known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in SAMPLE.items()]
     ids = parts[0].unionByName(parts[1]).withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(HELD)) == 0)
     sampled = lambda held: docs.select("doc_id", "text").join(F.broadcast(ids.filter(F.col("held") == held)), "doc_id")
-    chosen = sampled(False).select("label", _arrow(_sample_windows, "binary", F.col("text")).alias("windows")).toArrow()
-    label = chosen["label"].to_numpy().astype(np.float32)
-    windows = [np.frombuffer(x.as_py(), np.int32).reshape(-1, WINDOW, 1 + len(STEMS)) for x in chosen["windows"]]
-    network, doc = Network.new(), np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-    if not len(doc) or label.all():
+    chosen = sampled(False).select("label", _arrow(_words, "struct<rows:binary,which:binary>", F.col("text")).alias("words")).toArrow()
+    label, network = chosen["label"].to_numpy().astype(np.float32), Network.new()
+    if not len(label) or label.all():
         return Judge(network, None)
-    rows = np.concatenate(windows)
-    mask = rows[..., 0] >= 0
-    parts, used = np.where(mask[..., None], rows, ROWS), np.zeros(ROWS + 1, np.int64)
-    for d in np.split(parts, np.flatnonzero(np.diff(doc)) + 1):
-        used[np.unique(d)] += 1
-    common = used[:ROWS] >= COMMON
+    texts, used = Texts(chosen["words"].to_pylist()), np.zeros(ROWS, np.int64)
+    for rows in texts.own:
+        used[np.unique(rows)] += 1
+    common = used >= COMMON
     if not common.any():
         return Judge(network, None)
-    network.train(np.maximum(rows, 0), mask, doc, label[doc], common)
+    network.train(texts, label, common)
     unseen = sampled(True).select("label", _arrow(network.packed_odds, "binary", F.col("text")).alias("odds")).toArrow()
     label = unseen["label"].to_numpy().astype(float)
     odds = np.array([np.frombuffer(x.as_py()) for x in unseen["odds"]]).reshape(-1, 2)
