@@ -63,7 +63,7 @@ def with_fit_scores(df: DataFrame) -> DataFrame:
          .cast("int").alias("role_fit_score"),
         F.least(F.lit(30), m * 5).cast("int").alias("skill_fit_score"),
         F.when(risk, 0).when(junior_any, 20).when(level == "junior", 18).when(level == "unknown", 14)
-         .when(level == "mid", 8).otherwise(10).cast("int").alias("fit_seniority_score"),
+         .otherwise(10).cast("int").alias("fit_seniority_score"),
         F.when(F.col("is_freelance_contract"), 0).when(F.col("is_friendly_contract"), 10)
          .when(ct.isNull() | (ct == "") | (ct == "unknown"), 6).otherwise(5).cast("int").alias("contract_fit_score"),
         F.lit(5).cast("int").alias("location_fit_score"),

@@ -268,6 +268,10 @@ def quarantine_bad_raw_rows(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ batch closing
 
+#: Parts of a batch whose failed requests are ranked on their own.
+_PARTS = 64
+
+
 def request_failed(requests: DataFrame | None = None) -> Column:
     code = F.col("response_status_code")
     return F.col("error_message").isNotNull() | code.isNull() | ~code.between(200, 299)
@@ -281,12 +285,14 @@ def close_load_batches(batches: DataFrame, requests: DataFrame, ft_raw: DataFram
         F.count_if(failed).alias("failed_requests"))
     # Each message adds at least its separator, so no more than the first ERROR_TEXT_LIMIT failed
     # requests with a message can show in a batch's text: the list gathered per batch stays
-    # bounded however many requests one batch holds.
-    first = Window.partitionBy("batch_id").orderBy("started_at", "request_id")
-    errs = (requests.where(failed & F.col("error_message").isNotNull()).select("batch_id", "started_at", "request_id", "error_message",
-                                          F.row_number().over(first).alias("_n"))
-            .where(F.col("_n") <= R.ERROR_TEXT_LIMIT)
-            .groupBy("batch_id")
+    # bounded however many requests one batch holds. The first ones of each part of a batch are
+    # found by tasks of their own, and the batch's among these.
+    errs = requests.where(failed & F.col("error_message").isNotNull()).select(
+        "batch_id", "started_at", "request_id", "error_message", F.pmod(F.xxhash64("request_id"), F.lit(_PARTS)).alias("_part"))
+    for group in (["batch_id", "_part"], ["batch_id"]):
+        first = Window.partitionBy(*group).orderBy("started_at", "request_id")
+        errs = errs.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= R.ERROR_TEXT_LIMIT).drop("_n")
+    errs = (errs.groupBy("batch_id")
             .agg(F.array_sort(F.collect_list(F.struct("started_at", "request_id", "error_message"))).alias("_errs")))
     per = per.join(errs, "batch_id", "left")
     raw_ids = (ft_raw.select("batch_id", "raw_job_posting_id").unionByName(az_raw.select("batch_id", "raw_job_posting_id"))

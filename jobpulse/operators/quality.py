@@ -46,17 +46,41 @@ def _null_rules(cols: Sequence[str]):
     return [(F.col(c).isNull(), c) for c in cols]
 
 
-def check_not_null(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame, az_raw: DataFrame,
+def _raw_rules() -> dict[str, list[tuple[Column, Column | str]]]:
+    """Rules for single rows of the feeds' raw tables, by the check that reports them."""
+    payload = F.col("raw_payload_json")
+    return {
+        "check_not_null": _null_rules(["raw_job_posting_id", "batch_id", "request_id", "source_job_key", "raw_payload_json",
+                                       "payload_hash", "ingested_at"]),
+        "check_accepted_values": [_accepted("source_name", R.FEEDS)],
+        "check_raw_constraints": [(payload.isNotNull() & ~is_object_text(payload, parse(payload)), "payload_not_object")],
+    }
+
+
+def _raw_violations(check: str, ft_raw: DataFrame | None, az_raw: DataFrame | None) -> list[DataFrame]:
+    """One check's violations in the raw tables that are given."""
+    return [row_rules(raw, name, F.col("raw_job_posting_id"), _raw_rules()[check])
+            for raw, name in ((ft_raw, "ft_raw_postings"), (az_raw, "az_raw_postings")) if raw is not None]
+
+
+def raw_row_checks(ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
+    """All checks' rules for single raw rows, in one pass over each table, with the name of the check."""
+    def violations(raw: DataFrame, name: str) -> DataFrame:
+        found = [F.when(F.coalesce(fail, F.lit(False)), F.struct(F.lit(check).alias("check_name"), (d if isinstance(d, Column) else F.lit(d)).alias("detail")))
+                 for check, rules in _raw_rules().items() for fail, d in rules]
+        rows = raw.select(F.col("raw_job_posting_id").alias("row_key"), F.inline(F.array_compact(F.array(*found))))
+        return rows.select("check_name", F.lit(name).alias("table_name"), "row_key", "detail")
+    return violations(ft_raw, "ft_raw_postings").unionByName(violations(az_raw, "az_raw_postings"))
+
+
+def check_not_null(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame | None, az_raw: DataFrame | None,
                    snapshots: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
-    raw_cols = ["raw_job_posting_id", "batch_id", "request_id", "source_job_key", "raw_payload_json",
-                "payload_hash", "ingested_at"]
     frames = [
         row_rules(batches, "load_batches", F.col("batch_id"),
                   _null_rules(["batch_id", "source_name", "status", "started_at", "records_loaded", "requests_made"])),
         row_rules(requests, "api_requests", F.col("request_id"),
                   _null_rules(["request_id", "batch_id", "search_scope_key", "started_at"])),
-        row_rules(ft_raw, "ft_raw_postings", F.col("raw_job_posting_id"), _null_rules(raw_cols)),
-        row_rules(az_raw, "az_raw_postings", F.col("raw_job_posting_id"), _null_rules(raw_cols)),
+        *_raw_violations("check_not_null", ft_raw, az_raw),
     ]
     if snapshots is not None:
         frames.append(row_rules(snapshots, "build_snapshots", F.col("snapshot_id"), _null_rules(["snapshot_id"])))
@@ -86,14 +110,13 @@ def _accepted(col: str, values: Sequence[str]):
     return (c.isNotNull() & ~c.isin(*values), F.concat(F.lit(f"{col}="), c))
 
 
-def check_accepted_values(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame, az_raw: DataFrame,
+def check_accepted_values(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame | None, az_raw: DataFrame | None,
                           staged: DataFrame) -> DataFrame:
     feeds = _accepted("source_name", R.FEEDS)
     return union_all([
         row_rules(batches, "load_batches", F.col("batch_id"), [_accepted("status", R.BATCH_STATES), feeds]),
         row_rules(requests, "api_requests", F.col("request_id"), [feeds, _accepted("http_method", R.HTTP_METHODS)]),
-        row_rules(ft_raw, "ft_raw_postings", F.col("raw_job_posting_id"), [feeds]),
-        row_rules(az_raw, "az_raw_postings", F.col("raw_job_posting_id"), [feeds]),
+        *_raw_violations("check_accepted_values", ft_raw, az_raw),
         row_rules(staged, "stage_postings", F.col("raw_job_posting_id"),
                   [_accepted("work_mode", R.WORK_MODES), _accepted("seniority_level", R.SENIORITY_LEVELS)]),
     ])
@@ -117,9 +140,8 @@ def check_relationships(batches: DataFrame, requests: DataFrame, ft_raw: DataFra
     return union_all(frames)
 
 
-def check_raw_constraints(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame, az_raw: DataFrame) -> DataFrame:
+def check_raw_constraints(batches: DataFrame, requests: DataFrame, ft_raw: DataFrame | None, az_raw: DataFrame | None) -> DataFrame:
     c = F.col
-    payload_rule = [(~is_object_text(c("raw_payload_json"), parse(c("raw_payload_json"))), "payload_not_object")]
     return union_all([
         row_rules(batches, "load_batches", c("batch_id"), [
             (~c("status").isin(*R.BATCH_STATES), "bad_status"),
@@ -132,8 +154,7 @@ def check_raw_constraints(batches: DataFrame, requests: DataFrame, ft_raw: DataF
             (c("response_time_ms") < 0, "negative_latency"),
             ((c("response_status_code") < 100) | (c("response_status_code") > 599), "bad_status_code"),
             (c("finished_at") < c("started_at"), "finish_before_start")]),
-        row_rules(ft_raw.where(c("raw_payload_json").isNotNull()), "ft_raw_postings", c("raw_job_posting_id"), payload_rule),
-        row_rules(az_raw.where(c("raw_payload_json").isNotNull()), "az_raw_postings", c("raw_job_posting_id"), payload_rule),
+        *_raw_violations("check_raw_constraints", ft_raw, az_raw),
     ])
 
 

@@ -33,20 +33,18 @@ def published_marts(L: Layers) -> dict[str, DataFrame]:
     }
 
 
-def all_checks(L: Layers, m: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def other_checks(L: Layers, m: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every check by name, without the rules for single raw rows, which are checked together."""
     m = m or published_marts(L)
     r = L.raw
     return {
-        "check_not_null": quality.check_not_null(r.load_batches, r.api_requests, r.ft_raw_postings,
-                                                 r.az_raw_postings, L.snapshots, L.current),
+        "check_not_null": quality.check_not_null(r.load_batches, r.api_requests, None, None, L.snapshots, L.current),
         "check_unique_keys": quality.check_unique_keys(r.load_batches, r.api_requests, r.ft_raw_postings,
                                                        r.az_raw_postings, L.current),
-        "check_accepted_values": quality.check_accepted_values(r.load_batches, r.api_requests, r.ft_raw_postings,
-                                                               r.az_raw_postings, L.staged),
+        "check_accepted_values": quality.check_accepted_values(r.load_batches, r.api_requests, None, None, L.staged),
         "check_relationships": quality.check_relationships(r.load_batches, r.api_requests, r.ft_raw_postings,
                                                            r.az_raw_postings, r.landed_pages),
-        "check_raw_constraints": quality.check_raw_constraints(r.load_batches, r.api_requests, r.ft_raw_postings,
-                                                               r.az_raw_postings),
+        "check_raw_constraints": quality.check_raw_constraints(r.load_batches, r.api_requests, None, None),
         "check_source_keys": quality.check_source_keys(r.ft_raw_postings, r.az_raw_postings),
         "check_latest_batch_loaded": quality.check_latest_batch_loaded(r.load_batches),
         "check_staging_lineage": quality.check_staging_lineage(L.staged, r.ft_raw_postings, r.az_raw_postings),
@@ -66,5 +64,5 @@ def all_checks(L: Layers, m: dict[str, DataFrame] | None = None) -> dict[str, Da
 def quality_gate(L: Layers, m: dict[str, DataFrame] | None = None) -> DataFrame:
     """All violations of all checks, labelled by check; the gate passes when it is empty."""
     frames = [df.select(F.lit(name).alias("check_name"), "table_name", "row_key", "detail")
-              for name, df in all_checks(L, m).items()]
-    return quality.union_all(frames)
+              for name, df in other_checks(L, m).items()]
+    return quality.union_all([*frames, quality.raw_row_checks(L.raw.ft_raw_postings, L.raw.az_raw_postings)])

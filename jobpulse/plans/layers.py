@@ -16,6 +16,9 @@ from jobpulse.operators.skills import Skill, load_skills
 from jobpulse.plans.materialize import cut_lineage
 from jobpulse.sources.tables import RawTables
 
+_TEXTS = ["job_title", "normalized_title", "company_name", "company_key", "location_raw", "location_key", "city", "region", "country", "contract_type",
+          "work_mode", "seniority_level", "description_text", "source_url", "payload_hash"]
+
 
 class Layers:
     def __init__(self, raw: RawTables, as_of=None, shared: bool | frozenset[str] = False):
@@ -35,6 +38,11 @@ class Layers:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return cut_lineage(df, name) if self._stores(name) else df
 
+    def without_texts(self) -> "Layers":
+        """These layers over observations that are stored once, without their texts, for reports that count and date them."""
+        self.__dict__["snapshots"] = self.__dict__["sightings"] = cut_lineage(self.snapshots.drop(*_TEXTS), "observations")
+        return self
+
     @cached_property
     def skills(self) -> list[Skill]:
         return load_skills(self.raw.skill_dictionary)

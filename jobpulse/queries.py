@@ -382,7 +382,7 @@ def batch_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, base: str) -> DataFrame:
-    L = _layers(spark, base)
+    L = _layers(spark, base).without_texts()
     return health.layer_counts(L.current, L.snapshots)
 
 
@@ -391,7 +391,7 @@ def _freshness(L: Layers) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, base: str) -> DataFrame:
-    return _freshness(_layers(spark, base))
+    return _freshness(_layers(spark, base).without_texts())
 
 
 def _feed_health(L: Layers) -> DataFrame:
@@ -400,15 +400,15 @@ def _feed_health(L: Layers) -> DataFrame:
 
 
 def feed_health(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    return _feed_health(_layers(spark, base, as_of))
+    return _feed_health(_layers(spark, base, as_of).without_texts())
 
 
 def freshness_by_source(spark: SparkSession, base: str) -> DataFrame:
-    return explore.freshness_by_source(_freshness(_layers(spark, base)))
+    return explore.freshness_by_source(_freshness(_layers(spark, base).without_texts()))
 
 
 def freshness_totals(spark: SparkSession, base: str) -> DataFrame:
-    return explore.freshness_totals(_freshness(_layers(spark, base)))
+    return explore.freshness_totals(_freshness(_layers(spark, base).without_texts()))
 
 
 def request_failures_by_scope(spark: SparkSession, base: str) -> DataFrame:

@@ -84,3 +84,15 @@ def test_summary_counts(spark):
     fresh = frame(spark, {"source_name": "ok", **dict.fromkeys(Q.FRESHNESS_COUNTS, 0)}, {"source_name": "f", "current_job_count": -1})
     weekly = frame(spark, {"week_start_date": "ok", **dict.fromkeys(Q.WEEKLY_COUNTS, 0)}, {"week_start_date": "w", "new_jobs": -1})
     assert faults(Q.check_summary_counts(overview, fresh, weekly)) == {("o", "active_job_count"), ("f", "current_job_count"), ("w", "new_jobs")}
+
+
+def test_rules_for_raw_rows_checked_together_equal_each_check(spark, sf001):
+    feeds = [spark.read.parquet(f"{sf001}/{feed}_raw_postings.parquet") for feed in ("ft", "az")]
+    bad = feeds[0].limit(3).selectExpr("* except (source_name, payload_hash)", "'elsewhere' as source_name", "cast(null as string) as payload_hash").select(*feeds[0].columns)
+    feeds[0] = feeds[0].unionByName(bad)
+    batches, requests = (spark.read.parquet(f"{sf001}/{t}.parquet").limit(0) for t in ("load_batches", "api_requests"))
+    staged = spark.createDataFrame([], "raw_job_posting_id string, work_mode string, seniority_level string")
+    each = {"check_not_null": Q.check_not_null(batches, requests, *feeds), "check_accepted_values": Q.check_accepted_values(batches, requests, *feeds, staged),
+            "check_raw_constraints": Q.check_raw_constraints(batches, requests, *feeds)}
+    want = sorted((name, *r) for name, rows in each.items() for r in rows.collect())
+    assert sorted(map(tuple, Q.raw_row_checks(*feeds).collect())) == want and {w[0] for w in want} == set(each)
