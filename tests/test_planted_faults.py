@@ -88,7 +88,7 @@ def test_summary_counts(spark):
 
 def test_rules_for_raw_rows_checked_together_equal_each_check(spark, sf001):
     feeds = [spark.read.parquet(f"{sf001}/{feed}_raw_postings.parquet") for feed in ("ft", "az")]
-    bad = feeds[0].limit(3).selectExpr("* except (source_name, payload_hash)", "'elsewhere' as source_name", "cast(null as string) as payload_hash").select(*feeds[0].columns)
+    bad = feeds[0].limit(3).selectExpr("* except (source_name, payload_hash, raw_payload_json)", "'elsewhere' as source_name", "'[1]' as raw_payload_json", "cast(null as string) as payload_hash").select(*feeds[0].columns)
     feeds[0] = feeds[0].unionByName(bad)
     batches, requests = (spark.read.parquet(f"{sf001}/{t}.parquet").limit(0) for t in ("load_batches", "api_requests"))
     staged = spark.createDataFrame([], "raw_job_posting_id string, work_mode string, seniority_level string")
