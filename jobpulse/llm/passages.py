@@ -10,7 +10,9 @@ same shard wherever they stand.
    end here, which keeps what follows small.
 2. Segments (neighbouring strings with one anchor) around shared anchors are cut
    out. Equal segments of a bucket of documents are sent once, however many
-   documents share them.
+   documents share them. Where an anchor stands in very many documents, amid
+   text that differs in each, its strings are segments of their own that go to
+   shards by their whole content, so no shard gets them all.
 3. A segment that stays the only one with its anchor has no string in common with
    another. Each shard sorts the suffixes of all others by induction, and common
    prefixes of `length` bytes show in which document each string comes first.
@@ -34,6 +36,10 @@ from jobpulse.plans.materialize import cut_lineage
 LENGTH, GRAM = 50, 20
 #: Text that a task holds at a time, about.
 BUCKET_BYTES = 8_000_000
+#: Documents that may meet in one shard because they share an anchor.
+ANCHOR_DOCUMENTS = 40_000
+#: Strings in a segment, at most. Only text that repeats itself, such as a long run of one character, has more with one anchor.
+SEGMENT_STRINGS = 64
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -46,8 +52,14 @@ def _spread(first: np.ndarray, many: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
+def _short(anchor: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of an anchor with 32 bits of the rest: enough to rule out most; equal strings are compared later."""
+    shards = np.uint64(shards)
+    return (anchor // shards).astype(np.uint32).astype(np.uint64) * shards + anchor % shards
+
+
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end and anchor of each run of neighbouring strings with the same anchor."""
+    """First byte, end and anchor of each run of neighbouring strings with the same anchor, long runs in parts."""
     sizes = np.diff(offsets)
     many = np.maximum(sizes - length + 1, 0)
     if not many.any():
@@ -60,14 +72,27 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     start = _spread(offsets[:-1], many)
     anchor = least[start]
     new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))))
+    strings = np.diff(np.append(new, len(start)))
+    if strings.max() > SEGMENT_STRINGS:
+        parts = -(-strings // SEGMENT_STRINGS)
+        new = np.repeat(new, parts) + SEGMENT_STRINGS * _spread(np.zeros_like(parts), parts)
     return start[new], start[np.append(new[1:], len(start)) - 1] + length, anchor[new]
 
 
+def _strings_apart(data: np.ndarray, start: np.ndarray, end: np.ndarray, short: np.ndarray, apart: np.ndarray, shards: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments, with each string of those marked `apart` as a segment that is its own anchor."""
+    many = np.where(apart, end - start - length + 1, 1)
+    start, end, short, apart = _spread(start, many), np.repeat(end, many), np.repeat(short, many), np.repeat(apart, many)
+    end[apart] = start[apart] + length
+    short[apart] = _short(span_hashes(data, start[apart], end[apart]), shards)
+    return start, end, short
+
+
 def _anchor_rows(shards: int, length: int):
     """For each shard, the different (anchor, document) pairs of a batch."""
     def of(batches):
         for batch in batches:
-            ids, parts = _ids(batch.column(0)), []
+            ids, buckets, parts = _ids(batch.column(0)), batch.column(2).to_numpy().astype(np.int32), []
             for a, _, data, offsets in text_slices(batch.column(1)):
                 start, _, anchor = segments(data, offsets, length)
                 doc = a + np.searchsorted(offsets, start, "right") - 1
@@ -81,30 +106,34 @@ def _anchor_rows(shards: int, length: int):
             shard = (anchor % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            short = (anchor[order] // np.uint64(shards)).astype(np.uint32)  # enough to rule out most; equal strings are compared later
+            short = (anchor[order] // np.uint64(shards)).astype(np.uint32)
             for s in np.flatnonzero(np.diff(cuts)):
                 own, which = np.unique(doc[order][cuts[s]:cuts[s + 1]], return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array([s]), *(pa.array([x.tobytes()], pa.binary()) for x in (short[cuts[s]:cuts[s + 1]], which.astype(np.int32), ids[own]))], ["shard", "anchors", "places", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([s]), *(pa.array([x.tobytes()], pa.binary()) for x in (short[cuts[s]:cuts[s + 1]], which.astype(np.int32), ids[own], buckets[own]))], ["shard", "anchors", "places", "ids", "buckets"])
 
     return of
 
 
-def _shared_anchors(buckets: int):
-    """Anchors of a shard that stand in several documents, sent to the buckets of these documents."""
+def _shared_anchors(most: int):
+    """Anchors of a shard that stand in several documents, sent to the buckets of these documents; `frequent` marks those in over `most`."""
     def of(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         anchors = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["anchors"]])
-        doc = np.concatenate([np.frombuffer(i.as_py(), np.int64)[np.frombuffer(p.as_py(), np.int32)] for p, i in zip(table["places"], table["ids"], strict=True)])
+        places = [np.frombuffer(x.as_py(), np.int32) for x in table["places"]]
+        doc = np.concatenate([np.frombuffer(x.as_py(), np.int64)[p] for x, p in zip(table["ids"], places, strict=True)])
+        bucket = np.concatenate([np.frombuffer(x.as_py(), np.int32)[p] for x, p in zip(table["buckets"], places, strict=True)])
         order = np.argsort(anchors, kind="stable")
-        anchors, doc = anchors[order], doc[order]
+        anchors, doc, bucket = anchors[order], doc[order], bucket[order]
         first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
         several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-        shared = np.repeat(several, np.diff(np.append(first, len(anchors))))
-        pairs = np.unique((doc[shared] % buckets).astype(np.uint64) << np.uint64(32) | anchors[shared])
-        bucket = (pairs >> np.uint64(32)).astype(np.int64)
-        own, cuts = np.unique(bucket, return_index=True)
-        parts = np.split((pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32), cuts[1:]) if len(own) else []
-        return pa.table({"bucket": pa.array(own), "shard": pa.array(np.full(len(own), shard)), "anchors": pa.array([p.tobytes() for p in parts], pa.binary())})
+        documents = np.diff(np.append(first, len(anchors)))
+        shared = np.repeat(several, documents)
+        pairs = np.unique(bucket[shared].astype(np.uint64) << np.uint64(32) | anchors[shared])
+        sent = (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        frequent = np.isin(sent, anchors[first[documents > most]])
+        own, cuts = np.unique((pairs >> np.uint64(32)).astype(np.int64), return_index=True)
+        parts = [[x.tobytes() for x in np.split(values, cuts[1:])] if len(own) else [] for values in (sent, frequent)]
+        return pa.table({"bucket": pa.array(own), "shard": pa.array(np.full(len(own), shard)), "anchors": pa.array(parts[0], pa.binary()), "frequent": pa.array(parts[1], pa.binary())})
 
     return of
 
@@ -115,14 +144,18 @@ def _occurrences(docs: pa.Table, shared: pa.Table, shards: int, length: int) ->
     The order depends on contents alone, so it is the same whenever the bucket is read.
     """
     known = [np.frombuffer(a.as_py(), np.uint32).astype(np.uint64) * np.uint64(shards) + np.uint64(s.as_py()) for s, a in zip(shared["shard"], shared["anchors"], strict=True)]
-    known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+    known = np.concatenate(known) if known else np.zeros(0, np.uint64)
+    frequent = known[np.concatenate([np.frombuffer(f.as_py(), bool) for f in shared["frequent"]])] if len(known) else known
+    known = np.unique(known)
     ids = _ids(docs["doc_id"]) if len(docs) else np.zeros(0, np.int64)
     columns, contents = [[np.zeros(0, np.uint64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4]], []
     for a, _, data, offsets in text_slices(docs["text"]) if len(known) and len(docs) else ():
         start, end, anchor = segments(data, offsets, length)
-        short = (anchor // np.uint64(shards)).astype(np.uint32).astype(np.uint64) * np.uint64(shards) + anchor % np.uint64(shards)
+        short = _short(anchor, shards)
         own = known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short
         start, end, short = start[own], end[own], short[own]
+        if len(frequent):
+            start, end, short = _strings_apart(data, start, end, short, np.isin(short, frequent), shards, length)
         doc = np.searchsorted(offsets, start, "right") - 1
         columns.append([span_hashes(data, start, end), short, ids[a + doc], a + doc, start - offsets[doc], end - start])
         contents.append((data, start))
@@ -247,7 +280,7 @@ def _kept(docs: pa.Table, where: np.ndarray) -> pa.Table:
     return pa.table([pa.array([d[i] for d in done], kind) for i, kind in enumerate(kinds)], names=names)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, anchor_documents: int = ANCHOR_DOCUMENTS) -> DataFrame:
     """Cut repeated passages out of every row of (doc_id, text).
 
     Texts are UTF-8 bytes. A byte goes if a string of `length` bytes over it also
@@ -255,14 +288,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     judged before anything is cut. Returns doc_id, n_bytes, n_removed, n_spans,
     kept_sha256, kept (the remaining bytes) and spans (start, end), one row per
     input row. Null texts are empty, rows without a doc_id come last, and rows that
-    share one don't count as different documents.
+    share one don't count as different documents. `anchor_documents` decides how the
+    work is spread, not what is found.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    own = F.pmod(F.coalesce("doc_id", F.lit(int(NO_ID))), F.lit(buckets))
-    parts = docs.select("doc_id", "text", own.alias("bucket"))
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchor_rows(buckets, length), "shard long, anchors binary, places binary, ids binary")
-    shared = cut_lineage(anchors.groupBy("shard").applyInArrow(_shared_anchors(buckets), "bucket long, shard long, anchors binary"), "shared-anchors")
+    # By content too, so that rows without an id, or with the same one, don't all meet.
+    parts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).alias("bucket"))
+    anchors = parts.mapInArrow(_anchor_rows(buckets, length), "shard long, anchors binary, places binary, ids binary, buckets binary")
+    shared = cut_lineage(anchors.groupBy("shard").applyInArrow(_shared_anchors(anchor_documents), "bucket long, shard long, anchors binary, frequent binary"), "shared-anchors")
     sent = parts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
         _shared_segments(buckets, length), "shard long, bucket long, sizes binary, least binary, anchors binary, content binary")
     answers = sent.groupBy("shard").applyInArrow(_first_documents(length), "bucket long, shard long, many binary, start binary, size binary, least binary")

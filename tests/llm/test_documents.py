@@ -8,6 +8,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def test_contamination(spark, docs, rows):
         assert (got[i].words, got[i].hit_words, got[i]["items"]) == (len(w), len(hit), sorted(str(n) for n in names if n is not None)), i
 
 
-def test_repeated_passages(docs, rows):
-    seen, got = set(), found(passages.without_repeats(docs))
+def check_passages(rows, got):
+    seen = set()
     for i, t, *_ in rows:
         b = (t or "").encode()
         own, gone = [b[k:k + 50] for k in range(len(b) - 49)], np.zeros(len(b), bool)
@@ -97,6 +98,36 @@ def test_repeated_passages(docs, rows):
         assert got[i].n_removed == gone.sum() and got[i].n_spans == len(got[i].spans)
 
 
+@pytest.mark.parametrize("anchor_documents", [1, 40_000])
+def test_repeated_passages(docs, rows, anchor_documents):
+    check_passages(rows, found(passages.without_repeats(docs, anchor_documents=anchor_documents)))
+
+
+def test_a_passage_amid_differing_texts_is_spread_over_shards(spark):
+    r = np.random.default_rng(6)
+    noise = lambda n: "".join(r.choice(list(string.ascii_letters), n))
+    rows = [(1000 * i, noise(90) + (PASSAGE if i % 3 == 0 else "") + noise(90)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check_passages(rows, found(passages.without_repeats(docs, anchor_documents=20)))
+    # Before texts are compared: what one bucket sends to eight shards for the passage's anchors.
+    table = pa.table({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows], "bucket": [0] * len(rows)})
+    batch = table.to_batches()[0]
+    shares = {}
+    for most in (20, 1000):
+        anchors = pa.Table.from_batches(passages._anchor_rows(8, 50)([batch]))
+        shared = pa.concat_tables([passages._shared_anchors(most)(anchors.filter(pc.equal(anchors["shard"], s))) for s in range(8)])
+        found_, _ = passages._occurrences(table, shared, 8, 50)
+        shares[most] = np.unique(found_["anchor"], return_counts=True)[1].max()
+    assert shares[20] <= 20 and shares[1000] > 50
+
+
+def test_a_run_of_one_character_is_cut_into_equal_segments():
+    text = np.full(100_000, 120, np.uint8)
+    start, end, anchor = passages.segments(text, np.array([0, len(text)]), 50)
+    assert len(set(anchor.tolist())) == 1 and set((end - start)[:-1].tolist()) == {passages.SEGMENT_STRINGS + 49}
+    assert end[-1] == len(text) and (start[1:] + 49 == end[:-1]).all()
+
+
 def test_language_model(docs, rows):
     tokens = {i: [*SPACED.findall((t or "").translate(LOWER)), None] for i, t, *_ in rows}
     learned = [i for i in tokens if i % 5]
