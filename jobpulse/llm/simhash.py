@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.bk_tree import BKTrees, components
+from jobpulse.llm.bk_tree import BKTrees
 from jobpulse.llm.groups import connected, join_groups
 from jobpulse.llm.text import LOWER, SPACED, text_slices, word_bounds
 from jobpulse.plans.materialize import cut_lineage
@@ -78,7 +78,7 @@ def _bucket_links(radius: int):
             bucket = np.cumsum(np.concatenate(([0], (rows[1:, :2] != rows[:-1, :2]).any(1))))[:len(rows)]
             shared = np.bincount(bucket, minlength=1)[bucket] > 1 if len(rows) else np.zeros(0, bool)
             bucket, prints = bucket[shared], rows[shared, 2]
-            root = components(len(prints), *BKTrees(bucket, prints.view(np.uint64)).links(radius)) if len(prints) else np.zeros(0, np.int64)
+            root = BKTrees(bucket, prints.view(np.uint64)).components(radius) if len(prints) else np.zeros(0, np.int64)
             own = root != np.arange(len(root))
             return pa.RecordBatch.from_arrays([pa.array(prints[own]), pa.array(prints[root[own]])], ["a", "b"])
 

@@ -1,9 +1,11 @@
 import tempfile
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from jobpulse.llm import bk_tree
 from jobpulse.llm.bk_tree import BKTrees
 from jobpulse.llm.elias_fano import Monotone, PairTrie
 from jobpulse.llm.suffix_array import common_prefixes, suffix_array
@@ -49,4 +51,22 @@ def test_bk_trees_find_all_links():
     prints = np.unique(r.integers(0, 2**63, 20).astype(np.uint64)[r.integers(0, 20, 600)] ^ (np.uint64(1) << r.integers(0, 60, 600).astype(np.uint64)) ^ (np.uint64(1) << r.integers(0, 60, 600).astype(np.uint64)))
     bucket = r.integers(0, 3, len(prints))
     near = (np.bitwise_count(prints[:, None] ^ prints) <= 4) & (bucket[:, None] == bucket) & (np.arange(len(prints))[:, None] < np.arange(len(prints)))
-    assert set(zip(*BKTrees(bucket, prints).links(4))) == set(zip(*np.nonzero(near)))
+    trees = BKTrees(bucket, prints)
+    found = [pair for a, b in trees.links(4) for pair in zip(a, b)]
+    assert len(found) == len(set(found)) and set(found) == set(zip(*np.nonzero(near)))
+    root = np.arange(len(prints))
+    for _ in prints:
+        root = np.array([min(root[i], *root[near[i] | near[:, i]], root[i]) for i in range(len(root))])
+    assert (trees.components(4) == root).all()
+
+
+def test_many_close_prints_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(bk_tree, "PAIRS", 100_000)
+    bits = np.array([(1 << a) | (1 << b) for a in range(64) for b in range(a)], np.uint64)  # any two differ in at most 4 bits
+    prints = np.concatenate((bits, ~bits))
+    bucket = np.repeat([0, 1], len(bits))
+    tracemalloc.start()
+    root = BKTrees(bucket, prints).components(4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert root.tolist() == [0] * len(bits) + [len(bits)] * len(bits) and peak < 20_000_000
