@@ -236,8 +236,9 @@ def _words(column: pa.Array) -> pa.Array:
     for _, _, data, offsets in text_slices(column):
         data = LOWER[data]
         starts, ends, first = word_bounds(data, offsets, ALNUM)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            rows, which = word_inputs(data, starts[a:b], ends[a:b]) if b > a else (np.zeros(0), np.zeros(0))
+        for a, b, low, high in zip(first[:-1], first[1:], offsets[:-1], offsets[1:], strict=True):
+            # Hashing takes time in proportion to the bytes it is given, so each text comes alone.
+            rows, which = word_inputs(data[low:high], starts[a:b] - low, ends[a:b] - low) if b > a else (np.zeros(0), np.zeros(0))
             out.append({"rows": rows.astype(np.int32).tobytes(), "which": which.astype(np.int32).tobytes()})
     return pa.array(out, pa.struct([("rows", pa.binary()), ("which", pa.binary())]))
 
