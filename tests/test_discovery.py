@@ -97,3 +97,16 @@ def test_places_equal_plain_lookup(spark, layers):
     assert got == want and {w[0] for w in want.values()} >= {"city", "unknown"}
     total = places.place_demand(layers.current, resolved).where("summed_over = 7").first()
     assert total.open_postings == layers.current.where("is_active").count()
+
+
+def test_rankings_do_not_depend_on_blocks(spark, layers, monkeypatch):
+    names = [s.name for s in layers.skills]
+    asked = spark.createDataFrame([(i, names[i % 7::1 + i % 3]) for i in range(9)], "config_id long, skills array<string>")
+
+    def ranked():
+        return sorted(map(tuple, profiles.rank_jobs_for_profiles(layers.scored, asked, 5).collect()))
+
+    whole = ranked()
+    for name, size in (("CLASSES", 10), ("PROFILES", 2), ("PAIRS", 15)):
+        monkeypatch.setattr(profiles, name, size)
+    assert len(whole) == 45 and ranked() == whole
