@@ -2,6 +2,7 @@ import datetime as dt
 
 from jobpulse import queries as Q
 from jobpulse.operators import lifecycle, staging
+from jobpulse.plans import commits, incremental
 from jobpulse.sources.schemas import API_REQUESTS, LOAD_BATCHES
 from tests.helpers import raw_df, raw_row
 
@@ -84,3 +85,12 @@ def test_scope_latest_batch_tie_breaks_on_batch_id(spark):
 def test_one_row_per_posting(spark, sf01):
     cur = Q.derive_current_postings(spark, sf01)
     assert cur.count() == cur.select("source_job_key").distinct().count()
+
+
+def test_copies_of_raw_rows_merge_as_one(spark, tmp_path):
+    rows = [raw_row("france_travail", "a", {"id": "a"}), raw_row("france_travail", "a", {"id": "a"}), raw_row("france_travail", "a", {"id": "a"}, batch="b2")]
+    seen = lifecycle.build_snapshots(staging.stage_postings(raw_df(spark, rows), raw_df(spark, []), distinct=False))
+    for _ in range(2):
+        incremental.merge_batches(spark, str(tmp_path / "state"), seen)
+    parts = spark.read.parquet(*commits.committed_attempts(spark, str(tmp_path / "state")))
+    assert sorted((r.batch_id, r.observation_count) for r in parts.collect()) == [("b1", 1), ("b2", 1)]
