@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from jobpulse.operators import ingest, market
-from jobpulse.operators.skills import Skill, load_skills
+from jobpulse.operators.skills import Skill, load_skills, with_skills
 from jobpulse.sources.tables import read_table
 from tests.helpers import by_key, raw_df, raw_row
 from tests.test_scoring import posting, score
@@ -127,3 +127,12 @@ def test_search_grid_combines_the_values_of_a_job(spark):
     assert len(got) == 10 == len({r.search_scope_key for r in got})
     manifest = {r.search_scope_key for r in ingest.build_request_manifest(configs).collect()}
     assert manifest == {r.search_scope_key for r in got if r.is_configured}
+
+
+def test_weekly_skills_join_the_text_once(spark):
+    snapshots = spark.createDataFrame([("Python", "python", "SQL and spark")], "job_title string, normalized_title string, description_text string")
+    known = [Skill(i, name, "c", "candidate", f"(^|[^a-z0-9])({name})([^a-z0-9]|$)") for i, name in enumerate(("python", "sql", "scala"))]
+    found = with_skills(snapshots, known)
+    assert found.first().detected_skills == ["python", "sql"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat_ws") == 1 and plan.count("RLIKE(") == 3

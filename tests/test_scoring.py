@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobpulse import queries as Q
+from jobpulse.functions.text import needed_words
 from jobpulse.operators import fit, relevance
 from jobpulse.operators.skills import load_skills
 from jobpulse.sources.tables import read_table
@@ -126,3 +128,11 @@ def test_inactive_postings_leave_the_shortlist(spark, sf001):
     _, df, skills = score(spark, sf001, [posting("open"), posting("closed", active=False), posting("unk", active=None)])
     keys = {r.source_job_key for r in fit.build_relevant_jobs(relevance.score_postings(df, skills, AS_OF)).collect()}
     assert keys == {"open", "unk"}
+
+
+@pytest.mark.parametrize(("pattern", "words"), [
+    ("(^|[^a-z0-9])(aws|amazon web services)([^a-z0-9]|$)", ["aws", "amazon web services"]), ("postgres", ["postgres"]),
+    ("(^|[^a-z0-9])(dwh)([^a-z0-9]|$)|data[ -]?warehouse", ["dwh", "warehouse"]), (r"power\s*bi", ["power"]),
+    ("sparks?", []), ("a(^|[^a-z0-9])(b)([^a-z0-9]|$)", []), ("c\\+\\+", []), ("(?i)sql", []), ("sql|", []), ("", [])])
+def test_words_that_a_match_needs(pattern, words):
+    assert needed_words(pattern) == words
