@@ -129,6 +129,14 @@ def test_search_grid_combines_the_values_of_a_job(spark):
     assert manifest == {r.search_scope_key for r in got if r.is_configured}
 
 
+def test_pay_joins_postings_without_a_broadcast(spark):
+    scored = spark.createDataFrame([("k", "r", True, ["sql"], "junior", "Lyon")], "source_job_key string, latest_raw_job_posting_id string, is_active boolean, detected_skills array<string>, seniority_level string, city string")
+    pay = spark.createDataFrame([("r", 30000.0, 40000.0)], "raw_job_posting_id string, yearly_min double, yearly_max double")
+    paid = market.posting_pay(scored, pay)
+    assert [tuple(r) for r in paid.collect()] == [("k", ["sql"], "junior", "Lyon", 30000.0, 40000.0)]
+    assert "Broadcast" not in paid._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weekly_skills_join_the_text_once(spark):
     snapshots = spark.createDataFrame([("Python", "python", "SQL and spark")], "job_title string, normalized_title string, description_text string")
     known = [Skill(i, name, "c", "candidate", f"(^|[^a-z0-9])({name})([^a-z0-9]|$)") for i, name in enumerate(("python", "sql", "scala"))]
