@@ -1,5 +1,6 @@
 import datetime as dt
 
+from jobpulse import queries
 from jobpulse.operators import health, quality
 from jobpulse.sources.schemas import API_REQUESTS, LANDED_PAGES, LOAD_BATCHES
 from tests.helpers import raw_df, raw_row
@@ -110,3 +111,8 @@ def test_batch_history_counts_partial_only_in_total(spark):
     (r,) = health.batch_history(ledger).collect()
     assert (r.total_batches_all_time, r.successful_batches_all_time, r.failed_batches_all_time,
             r.running_batches_all_time, r.last_failed_at) == (3, 1, 0, 1, None)
+
+
+def test_summary_counts_build_current_postings_once(spark, sf001):
+    plan = queries.check_summary_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [raw_job_posting_id") == 4  # both feeds, for the scores and for the snapshots
