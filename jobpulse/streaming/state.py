@@ -21,6 +21,9 @@ from jobpulse.operators import lifecycle, staging
 from jobpulse.plans import commits
 from jobpulse.sources.schemas import RAW_POSTINGS
 
+#: Files of a feed that a micro-batch takes together, in bytes. Each micro-batch writes its changed postings and commits all state.
+BATCH_BYTES = 2 << 30
+
 
 def _staged_rows(raw: DataFrame) -> DataFrame:
     # Repeated raw rows are copies; rather than keeping every raw id of the
@@ -34,7 +37,7 @@ def _staged_rows(raw: DataFrame) -> DataFrame:
 def start_state_stream(spark: SparkSession, ft_dir: str, az_dir: str, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     def feed(path: str, name: str) -> DataFrame:
-        return (spark.readStream.schema(RAW_POSTINGS).option("maxFilesPerTrigger", 1).parquet(path)
+        return (spark.readStream.schema(RAW_POSTINGS).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
                 .withColumn("_feed", F.lit(name)))
 
     raw = feed(ft_dir, "france_travail").unionByName(feed(az_dir, "adzuna"))

@@ -7,7 +7,7 @@ from jobpulse.operators.skills import load_skills
 from jobpulse.plans import daily, imports
 from jobpulse.sources.schemas import LANDED_PAGES
 from jobpulse.sources.tables import RawTables
-from jobpulse.streaming import alerts
+from jobpulse.streaming import alerts, state
 from tests.helpers import T0, raw_df, raw_row
 
 FILES = {
@@ -81,3 +81,12 @@ def test_each_new_posting_alerts_once(spark, sf001, tmp_path):
     first, late = ("france_travail:first", 2), ("france_travail:late", 3)
     assert seen == [[first], [first, late], [first, late], [first, late]]
     assert (rows[0].job_title, rows[0].company_name, rows[0].job_url) == (_job("")["intitule"], "Acme", "https://jobs.example/1") and rows[0].relevance_score >= 60
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    for i in range(3):
+        raw_df(spark, [raw_row("france_travail", "a", {"id": "a"}, batch=f"b{i}")]).coalesce(1).write.parquet(f"{tmp_path}/ft/{i}")
+    raw_df(spark, [raw_row("adzuna", "z", {"id": "z"})]).coalesce(1).write.parquet(f"{tmp_path}/az/0")
+    state.start_state_stream(spark, f"{tmp_path}/ft/*", f"{tmp_path}/az/*", f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    (epoch,) = (tmp_path / "table").iterdir()
+    assert {r.source_job_key: r.observation_count for r in spark.read.parquet(str(epoch)).collect()} == {"france_travail:a": 3, "adzuna:z": 1}
