@@ -115,4 +115,4 @@ def test_batch_history_counts_partial_only_in_total(spark):
 
 def test_summary_counts_build_current_postings_once(spark, sf001):
     plan = queries.check_summary_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [raw_job_posting_id") == 4  # both feeds, for the scores and for the snapshots
+    assert plan.count("Relation [raw_job_posting_id") == 2  # both feeds, only to count snapshots
