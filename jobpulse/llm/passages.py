@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.llm.packing import pack, unpack, unpack_all
 from jobpulse.llm.suffix_array import common_prefixes, suffix_array
-from jobpulse.llm.text import span_hashes, text_slices
+from jobpulse.llm.text import span_hashes, text_slices, window_hashes
 from jobpulse.plans.materialize import cut_lineage
 
 LENGTH, GRAM = 50, 20
@@ -40,6 +40,8 @@ BUCKET_BYTES = 8_000_000
 ANCHOR_DOCUMENTS = 40_000
 #: Strings in a segment, at most. Only text that repeats itself, such as a long run of one character, has more with one anchor.
 SEGMENT_STRINGS = 64
+#: Text that is hashed at a time.
+BLOCK_BYTES = 32_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -52,31 +54,52 @@ def _spread(first: np.ndarray, many: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
+def _spread_by(first: np.ndarray, many: np.ndarray, step: int) -> np.ndarray:
+    """first[0], first[0] + step, ... with `many` numbers from each."""
+    return np.repeat(first, many) + step * _spread(np.zeros_like(many), many)
+
+
 def _short(anchor: np.ndarray, shards: int) -> np.ndarray:
     """The shard of an anchor with 32 bits of the rest: enough to rule out most; equal strings are compared later."""
     shards = np.uint64(shards)
     return (anchor // shards).astype(np.uint32).astype(np.uint64) * shards + anchor % shards
 
 
+def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places where a string has another anchor than the string before it, and these anchors; a block at a time, which stays in the processor's cache."""
+    places, anchors, before = [], [], None
+    for a in range(0, len(data) - length + 1, BLOCK_BYTES):
+        least, reach, need = window_hashes(data[a:a + BLOCK_BYTES + length - 1], GRAM), 1, length - GRAM + 1
+        while reach < need:
+            step = min(reach, need - reach)
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        new = np.flatnonzero(least[1:] != least[:-1]) + 1
+        if before is None or least[0] != before:
+            new = np.concatenate(([0], new))
+        places.append(a + new)
+        anchors.append(least[new])
+        before = least[-1]
+    return np.concatenate(places), np.concatenate(anchors)
+
+
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and anchor of each run of neighbouring strings with the same anchor, long runs in parts."""
-    sizes = np.diff(offsets)
-    many = np.maximum(sizes - length + 1, 0)
-    if not many.any():
+    whole = np.diff(offsets) >= length
+    if not whole.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
-    least, reach, need = span_hashes(data, at, at + GRAM), 1, length - GRAM + 1
-    while reach < need:
-        step = min(reach, need - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    start = _spread(offsets[:-1], many)
-    anchor = least[start]
-    new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))))
-    strings = np.diff(np.append(new, len(start)))
+    first, past = offsets[:-1][whole], offsets[1:][whole] - length + 1
+    change, anchor = _anchor_changes(data, length)
+    # Runs start at changes inside a text and at the start of each text.
+    text = np.searchsorted(first, change, "right") - 1
+    inside = (text >= 0) & (change > first[text]) & (change < past[text])
+    start = np.sort(np.concatenate((first, change[inside])))
+    end = np.minimum(np.append(start[1:], len(data)), past[np.searchsorted(first, start, "right") - 1])
+    anchor, strings = anchor[np.searchsorted(change, start, "right") - 1], end - start
     if strings.max() > SEGMENT_STRINGS:
         parts = -(-strings // SEGMENT_STRINGS)
-        new = np.repeat(new, parts) + SEGMENT_STRINGS * _spread(np.zeros_like(parts), parts)
-    return start[new], start[np.append(new[1:], len(start)) - 1] + length, anchor[new]
+        start, end, anchor = _spread_by(start, parts, SEGMENT_STRINGS), np.repeat(end, parts), np.repeat(anchor, parts)
+        end = np.minimum(end, start + SEGMENT_STRINGS)
+    return start, end + length - 1, anchor
 
 
 def _strings_apart(data: np.ndarray, start: np.ndarray, end: np.ndarray, short: np.ndarray, apart: np.ndarray, shards: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,19 +119,23 @@ def _anchor_rows(shards: int, length: int):
             for a, _, data, offsets in text_slices(batch.column(1)):
                 start, _, anchor = segments(data, offsets, length)
                 doc = a + np.searchsorted(offsets, start, "right") - 1
-                order = np.lexsort((doc, anchor))
+                order = np.argsort(anchor, kind="stable")
+                by_anchor, by_doc = anchor[order], doc[order]
                 new = np.ones(len(order), bool)
-                new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (doc[order][1:] != doc[order][:-1])
-                parts.append((anchor[order][new], doc[order][new].astype(np.int32)))
+                new[1:] = (by_anchor[1:] != by_anchor[:-1]) | (by_doc[1:] != by_doc[:-1])
+                own = np.sort(order[new])
+                parts.append((anchor[own], doc[own].astype(np.int32)))
             if not parts:
                 continue
             anchor, doc = (np.concatenate(x) for x in zip(*parts, strict=True))
-            shard = (anchor % np.uint64(shards)).astype(np.int64)
+            shard = (anchor % np.uint64(shards)).astype(np.min_scalar_type(shards))
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            short = (anchor[order] // np.uint64(shards)).astype(np.uint32)
+            short, doc = (anchor[order] // np.uint64(shards)).astype(np.uint32), doc[order]
             for s in np.flatnonzero(np.diff(cuts)):
-                own, which = np.unique(doc[order][cuts[s]:cuts[s + 1]], return_inverse=True)
+                places = doc[cuts[s]:cuts[s + 1]]  # in order
+                new = np.concatenate(([True], places[1:] != places[:-1]))
+                own, which = places[new], np.cumsum(new) - 1
                 yield pa.RecordBatch.from_arrays([pa.array([s]), *(pa.array([x.tobytes()], pa.binary()) for x in (short[cuts[s]:cuts[s + 1]], which.astype(np.int32), ids[own], buckets[own]))], ["shard", "anchors", "places", "ids", "buckets"])
 
     return of
@@ -210,6 +237,31 @@ def _runs(data: np.ndarray, sizes: np.ndarray, least: np.ndarray, length: int) -
     return segment[new], at[new] - begin[segment[new]], np.diff(np.append(new, len(at))) + length - 1, first[new]
 
 
+def _may_share(data: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which of some different segments can have a string of `length` bytes in common with another.
+
+    Such a string reaches at least `side` bytes beyond its anchor's short string on one
+    side, so the segments also agree there. This rules out most that merely have a phrase in common.
+    """
+    begin, side = np.cumsum(sizes) - sizes, (length - GRAM + 1) // 2
+    hashes = np.concatenate((window_hashes(data, GRAM), np.zeros(GRAM - 1, np.uint64)))
+    grams = sizes - GRAM + 1
+    at, segment = _spread(begin, grams), np.repeat(np.arange(len(sizes)), grams)
+    hashes = hashes[at]
+    least = np.minimum.reduceat(hashes, np.cumsum(grams) - grams)
+    anchor = np.flatnonzero(hashes == least[segment])
+    at, segment, shared = at[anchor], segment[anchor], np.zeros(len(sizes), bool)
+    for start, end in ((at - side, at + GRAM), (at, at + GRAM + side)):
+        inside = (start >= begin[segment]) & (end <= (begin + sizes)[segment])
+        key, own = span_hashes(data, start[inside], end[inside]), segment[inside]
+        order = np.argsort(key, kind="stable")  # segments stay in order
+        key, own = key[order], own[order]
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))[:len(key)]
+        several = own[first] != own[np.append(first[1:], len(key))[:len(first)] - 1]
+        shared[own[np.repeat(several, np.diff(np.append(first, len(key))))]] = True
+    return shared
+
+
 def _first_documents(length: int):
     """Answer every bucket, for each of its segments in a shard, which document has its strings first."""
     def of(table: pa.Table) -> pa.Table:
@@ -222,8 +274,11 @@ def _first_documents(length: int):
         first = np.full(len(at), NO_ID)
         np.minimum.at(first, which, least)
         _, same, times = np.unique(anchors[at], return_inverse=True, return_counts=True)
-        met = np.flatnonzero(times[same] > 1)
-        alone = np.flatnonzero(times[same] == 1)
+        met, apart = np.flatnonzero(times[same] > 1), np.ones(len(at), bool)
+        if len(met):
+            met = met[_may_share(data[_spread(begin[at][met], sizes[at][met])], sizes[at][met], length)]
+        apart[met] = False
+        alone = np.flatnonzero(apart)
         runs = [(alone, np.zeros(len(alone), np.int64), sizes[at][alone], first[alone])]
         if len(met):
             segment, *rest = _runs(data[_spread(begin[at][met], sizes[at][met])], sizes[at][met], first[met], length)

@@ -102,6 +102,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that `span_hashes` gives to the spans of `size` bytes from each place."""
+    up, down = _power("up", _STEP, len(data) + 1), _power("down", _BACK, len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_SYMBOL[data] * up[:len(data)], out=total[1:])
+    return mixed((total[size:] - total[:-size]) * down[:len(total) - size] + np.uint64(size))
+
+
 def hashes_of(words: list[str]) -> np.ndarray:
     """The hashes that `span_hashes` gives these words."""
     joined = [w.encode() for w in words]

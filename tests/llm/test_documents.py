@@ -128,6 +128,22 @@ def test_a_run_of_one_character_is_cut_into_equal_segments():
     assert end[-1] == len(text) and (start[1:] + 49 == end[:-1]).all()
 
 
+def test_segments_with_only_a_phrase_in_common_are_not_sorted():
+    r = np.random.default_rng(7)
+    noise = lambda n: "".join(r.choice(list(string.ascii_letters), n))
+    phrase = noise(30)
+    texts = [noise(80) + phrase + noise(80) for _ in range(200)] + [noise(80) + noise(1) + PASSAGE + noise(80) for _ in range(20)] + [c * 130 + noise(9) for c in "xyxy"]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)])
+    found = {data[a:b].tobytes(): anchor for a, b, anchor in zip(*passages.segments(data, offsets, 50), strict=True)}
+    strings = [{s[i:i + 50] for i in range(len(s) - 49)} for s in found]
+    count = collections.Counter(x for own in strings for x in own)
+    sharing = np.array([any(count[x] > 1 for x in own) for own in strings])
+    kept = passages._may_share(np.frombuffer(b"".join(found), np.uint8), np.array([len(s) for s in found]), 50)
+    same_anchor = collections.Counter(found.values())
+    assert sharing.any() and kept[sharing].all()
+    assert sum(same_anchor[a] > 1 for a in found.values()) > 2 * kept.sum()
+
+
 def test_language_model(docs, rows):
     tokens = {i: [*SPACED.findall((t or "").translate(LOWER)), None] for i, t, *_ in rows}
     learned = [i for i in tokens if i % 5]
