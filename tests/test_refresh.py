@@ -7,7 +7,8 @@ from dataclasses import replace
 from jobpulse.operators import ingest
 from jobpulse.plans.daily import grown_tables
 from jobpulse.plans.layers import Layers
-from jobpulse.plans.refresh import PUBLISHED, full_refresh
+from jobpulse.plans.history import History
+from jobpulse.plans.refresh import PUBLISHED, StoredLayers, full_refresh
 from jobpulse.sources.tables import RawTables
 
 
@@ -60,3 +61,13 @@ def test_second_day_adds_only_what_is_new(spark, sf001):
     assert counts["snapshots"] == grown.snapshots.count()
     current = spark.read.parquet(f"{second}/current_postings")
     assert {tuple(r) for r in current.collect()} == {tuple(r) for r in grown.current.select(*current.columns).collect()}
+
+
+def test_checks_read_staged_rows_without_parsing_again(spark, sf001):
+    raw, out = RawTables.load(spark, sf001), tempfile.mkdtemp(prefix="refresh-")
+    history = History(spark, f"{out}/history")
+    history.add_tables(raw)
+    layers = StoredLayers(raw, history, f"{out}/run=test")
+    layers.build()
+    assert "parse_json" not in layers.staged._jdf.queryExecution().optimizedPlan().toString()
+    assert layers.staged.count() == layers.snapshots.count()
