@@ -1,4 +1,4 @@
-"""Whole payloads stay out of shuffles."""
+"""Whole payloads stay out of shuffles, and texts are read once."""
 
 import re
 
@@ -13,3 +13,9 @@ def test_no_exchange_carries_payloads(spark, sf001, job):
     plan = job(*feeds)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     exchanges = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert exchanges and not any("raw_payload_json" in e for e in exchanges)
+
+
+@pytest.mark.parametrize("job", [staging.classify_work_mode, staging.classify_seniority])
+def test_a_description_is_read_once_for_all_rules(spark, sf001, job):
+    feeds = [spark.read.parquet(f"{sf001}/{feed}_raw_postings.parquet") for feed in ("ft", "az")]
+    assert job(*feeds)._jdf.queryExecution().optimizedPlan().toString().count("$.description") == 1
