@@ -19,3 +19,15 @@ def test_no_exchange_carries_payloads(spark, sf001, job):
 def test_a_description_is_read_once_for_all_rules(spark, sf001, job):
     feeds = [spark.read.parquet(f"{sf001}/{feed}_raw_postings.parquet") for feed in ("ft", "az")]
     assert job(*feeds)._jdf.queryExecution().optimizedPlan().toString().count("$.description") == 1
+
+
+def test_staging_reads_all_fields_of_a_payload_at_once(spark, sf001):
+    feeds = [spark.read.parquet(f"{sf001}/{feed}_raw_postings.parquet") for feed in ("ft", "az")]
+    plan = staging.stage_postings(*feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get") == len(feeds)
+
+
+@pytest.mark.parametrize("job", [ingest.landed_records, ingest.landed_request_log])
+def test_a_landed_page_is_parsed_once(spark, sf001, job):
+    pages = spark.read.parquet(f"{sf001}/landed_pages.parquet")
+    assert job(pages)._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
